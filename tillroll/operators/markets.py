@@ -115,7 +115,7 @@ def pool_rare_groups(df: DataFrame, key: str = "country", max_size: int = 1,
              .agg(F.count(F.lit(1)).alias("_group_size")))
     joined = df.join(sizes, key, "left")
     pooled = F.when(F.col("_group_size") <= max_size, F.lit(label)).otherwise(F.col(key))
-    return joined.withColumn(key, pooled).drop("_group_size")
+    return joined.withColumn(key, pooled).select(*df.columns)
 
 
 def group_sizes(df: DataFrame, key: str = "country", name: str = "market_customers") -> DataFrame:
@@ -123,7 +123,7 @@ def group_sizes(df: DataFrame, key: str = "country", name: str = "market_custome
     sizes = (df.filter(F.col(key).isNotNull()).groupBy(key)
              .agg(F.count(F.lit(1)).alias(name)))
     return (df.join(sizes, key, "left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
+            .select(*df.columns, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))
 
 
 def pinned_last_order(key: str, label: str, measure: str) -> list[Column]:

@@ -45,18 +45,32 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: the library never falls back to a
-    machine-local folder, because other executors could not see it.
+    The session's setting is used as given. Only a session running in local
+    mode with no setting gets a fresh folder of its own (set as the context's
+    checkpoint folder, so later calls agree); on a cluster a missing setting
+    is an error, because a machine-local folder is invisible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
+        except Exception:
             root = None
+    if not root and _is_local(spark):
+        import tempfile
+        root = tempfile.mkdtemp(prefix="tillroll-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for tables "
@@ -67,3 +81,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_location(spark: SparkSession, name: str, *parts: str) -> str:
+    """A folder under the checkpoint root that is the same on every run.
+
+    Jobs that resume after a stop keep their progress here; ``parts`` (for
+    example the input folder) are hashed into the name so different inputs
+    never share progress.
+    """
+    import hashlib
+    digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tillroll/{name}/{digest}"
