@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_double, money, percent_label, ratio
-from tillroll.sources.store import Store
+from tillroll.sources.store import Store, unique_lines
 
 # Reference SQL for the ten best-selling genres in the USA (default parameters),
 # written for DuckDB over the six store tables registered under their names.
@@ -131,9 +131,17 @@ def category_share_of_lines(store: Store, market_lines: DataFrame, k: int = 10)
 
 
 def lines_of_market(store: Store, market: str) -> DataFrame:
-    """Unique lines whose invoice's customer has ``market`` as country, exactly."""
+    """Unique lines whose invoice's customer has ``market`` as country, exactly.
+
+    The market's invoices are applied first, as a semi join, so only that
+    market's lines are shuffled for de-duplication (a sort-merge semi join
+    on invoice_id already partitions them as the de-duplication needs).
+    """
     invoices = market_invoice_ids(store, F.col("country") == F.lit(market)).select("invoice_id")
-    return store.unique_lines().join(invoices, "invoice_id", "left_semi")
+    if store.clean_lines is not None:
+        return store.clean_lines.join(invoices, "invoice_id", "left_semi")
+    market = store.invoice_line.join(invoices, "invoice_id", "left_semi")
+    return unique_lines(market, by_invoice=False)
 
 
 def category_share(store: Store, market: str = "USA", k: int = 10) -> DataFrame:
@@ -170,8 +178,7 @@ def sampled_category_share(store: Store, market: str = "USA", fraction: float =
             .cast("double") / float(1 << 53))
     sampled = store.invoice_line.filter(unit < F.lit(fraction))
     invoices = market_invoice_ids(store, F.col("country") == F.lit(market)).select("invoice_id")
-    lines = (sampled.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
-             .join(invoices, "invoice_id", "left_semi"))
+    lines = unique_lines(sampled.join(invoices, "invoice_id", "left_semi"), by_invoice=False)
     top = category_share_of_lines(store, lines, k)
     return (top.select("genre",
                        (as_double("tracks_sold") / F.lit(fraction)).alias("tracks_sold_estimate"),

@@ -31,14 +31,25 @@ class Store:
     track: DataFrame
     invoice: DataFrame
     invoice_line: DataFrame
+    clean_lines: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STORE_TABLES}
 
     def unique_lines(self) -> DataFrame:
-        """Invoice lines taken once per invoice_line_id; see :func:`unique_lines`."""
+        """Invoice lines taken once per invoice_line_id; see :func:`unique_lines`.
+
+        When the store carries ``clean_lines`` (lines already de-duplicated
+        and written, for example by a report run), those are used as they are.
+        """
+        if self.clean_lines is not None:
+            return self.clean_lines
         return unique_lines(self.invoice_line)
 
+    def with_clean_lines(self, lines: DataFrame) -> "Store":
+        """The same store, reading already de-duplicated ``lines``."""
+        return Store(**self.tables(), clean_lines=lines)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -81,17 +92,19 @@ def load_store(spark: SparkSession, root: str) -> Store:
     return Store(**{name: read_table(spark, root, name) for name in STORE_TABLES})
 
 
-def unique_lines(invoice_line: DataFrame) -> DataFrame:
+def unique_lines(invoice_line: DataFrame, by_invoice: bool = True) -> DataFrame:
     """Invoice lines taken once per invoice_line_id.
 
     Repeated deliveries are identical copies of one row, so any copy may be
-    kept. The lines are hash-partitioned by invoice_id first: copies share an
-    invoice_id, so the de-duplication needs no further shuffle, and later
-    joins or aggregations keyed on invoice_id reuse the same partitioning.
+    kept. With ``by_invoice`` the lines are hash-partitioned by invoice_id
+    first: copies share an invoice_id, so the de-duplication needs no further
+    shuffle, and later joins or aggregations keyed on invoice_id reuse the
+    same partitioning. Without it, Spark picks the shuffle, which lets a
+    preceding join on invoice_id serve the de-duplication.
     """
-    return (invoice_line
-            .repartition("invoice_id")
-            .dropDuplicates(["invoice_id", "invoice_line_id"]))
+    if by_invoice:
+        invoice_line = invoice_line.repartition("invoice_id")
+    return invoice_line.dropDuplicates(["invoice_id", "invoice_line_id"])
 
 
 def register_store(store: Store) -> None:

@@ -90,8 +90,8 @@ def committed_sink(log: CommitLog):
 
 def committed_rows(spark: SparkSession, log: CommitLog, schema) -> DataFrame:
     """All committed batch rows (with ``_batch``), or an empty frame."""
-    locations = [r[0] for r in log.latest().filter(F.col("name").startswith("batch-"))
-                 .select("location").collect()]
+    locations = [log.location_of(name) for name in sorted(log.names())
+                 if name.startswith("batch-")]
     if not locations:
         tagged = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
         return spark.createDataFrame([], tagged)
