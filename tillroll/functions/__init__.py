@@ -1,9 +1,5 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
-from tillroll.functions.columns import (  # noqa: F401
-    as_double,
-    full_name,
-    money,
-    percent_label,
-    ratio,
-)
+from tillroll.functions.columns import as_double, full_name, money, percent_label, ratio
+
+__all__ = ["as_double", "full_name", "money", "percent_label", "ratio"]

@@ -262,3 +262,44 @@ def promising_markets(metrics: DataFrame, label: str = "Other", min_lift_pct: fl
             .filter((F.col("order_lift_pct") >= min_lift_pct) & (F.col("value_lift_pct") > 0))
             .withColumn("small_sample", F.col("orders") < min_orders)
             .orderBy(F.col("order_lift_pct").desc(), F.col("country")))
+
+
+# Reference SQL for order statistics per pooled market.
+MARKET_CONFIDENCE_SQL = """
+WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, unit_price FROM invoice_line),
+sizes AS (SELECT country, count(*) AS n FROM buyer WHERE country IS NOT NULL GROUP BY country),
+pooled AS (
+  SELECT b.customer_id, CASE WHEN s.n = 1 THEN 'Other' ELSE b.country END AS country
+  FROM buyer b LEFT JOIN sizes s ON s.country = b.country),
+orders AS (SELECT l.invoice_id, sum(l.unit_price) AS sales FROM lines l GROUP BY 1),
+per_market AS (
+  SELECT p.country, CAST(o.sales AS DOUBLE) AS sales
+  FROM orders o JOIN invoice i ON i.invoice_id = o.invoice_id JOIN pooled p ON p.customer_id = i.customer_id)
+SELECT country, CAST(count(*) AS BIGINT) AS orders, avg(sales) AS mean_order,
+       stddev_samp(sales) AS stddev_order, stddev_samp(sales) / sqrt(count(sales)) AS standard_error,
+       count(*) < 30 AS small_sample
+FROM per_market GROUP BY country
+"""
+
+
+def market_confidence(store: Store, max_size: int = 1, label: str = "Other",
+                      min_orders: int = 30) -> DataFrame:
+    """Per pooled market: orders with lines, mean and spread of their line sales.
+
+    standard_error is the sample standard deviation over the square root of
+    the orders with a known amount; small_sample flags markets with fewer
+    than ``min_orders`` orders, where market_metrics' averages rest on
+    little data.
+    """
+    per_invoice = (store.unique_lines().groupBy("invoice_id")
+                   .agg(F.sum(money("unit_price")).cast("double").alias("sales")))
+    markets = pool_rare_groups(store.buyer.select("customer_id", "country"), "country",
+                               max_size, label)
+    orders = (per_invoice.join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
+              .join(markets, "customer_id"))
+    return (orders.groupBy("country")
+            .agg(F.count(F.lit(1)).alias("orders"), F.avg("sales").alias("mean_order"),
+                 F.stddev_samp("sales").alias("stddev_order"), F.count("sales").alias("_known"))
+            .select("country", F.col("orders").cast("bigint"), "mean_order", "stddev_order",
+                    (F.col("stddev_order") / F.sqrt("_known")).alias("standard_error"),
+                    (F.col("orders") < min_orders).alias("small_sample")))

@@ -209,3 +209,43 @@ def share_labels(shares: DataFrame) -> DataFrame:
 def lookup_by_label(shares: DataFrame, genre: str) -> DataFrame:
     """The row of a category_share result whose genre equals ``genre`` exactly."""
     return shares.filter(F.col("genre") == F.lit(genre)).select("genre", "percentage_sold")
+
+
+# Reference SQL for each genre's share of the catalogue beside its share of lines sold.
+CATALOG_VS_SALES_SHARE_SQL = """
+WITH lines AS (SELECT DISTINCT invoice_line_id, track_id FROM invoice_line),
+named AS (SELECT t.track_id, g.name AS genre FROM track t JOIN genre g ON g.genre_id = t.genre_id),
+cat AS (SELECT genre, count(*) AS tracks FROM named GROUP BY genre),
+sold AS (SELECT n.genre, count(*) AS lines FROM lines l JOIN named n ON n.track_id = l.track_id GROUP BY n.genre)
+SELECT c.genre, CAST(c.tracks AS BIGINT) AS catalog_tracks,
+       CAST(c.tracks AS DOUBLE) / (SELECT count(*) FROM track) AS catalog_share,
+       CAST(COALESCE(s.lines, 0) AS BIGINT) AS lines_sold,
+       CAST(COALESCE(s.lines, 0) AS DOUBLE) / NULLIF((SELECT count(*) FROM lines), 0) AS sales_share,
+       (CAST(COALESCE(s.lines, 0) AS DOUBLE) / NULLIF((SELECT count(*) FROM lines), 0))
+         / (CAST(c.tracks AS DOUBLE) / (SELECT count(*) FROM track)) AS lift
+FROM cat c LEFT JOIN sold s ON s.genre = c.genre
+"""
+
+
+def catalog_vs_sales_share(store: Store) -> DataFrame:
+    """Per genre name: share of all catalogue tracks and share of all unique lines.
+
+    lift = sales_share / catalog_share: above 1 a genre sells more than its
+    room in the catalogue. Denominators are all tracks and all unique lines,
+    including those with no known genre. Lines are counted per track before
+    they meet the catalogue.
+    """
+    named = _genre_names(store)
+    catalog = named.groupBy("genre").agg(F.count(F.lit(1)).alias("catalog_tracks"))
+    all_tracks = store.track.agg(F.count(F.lit(1))).scalar()
+    per_track = store.unique_lines().groupBy("track_id").agg(F.count(F.lit(1)).alias("lines"))
+    all_lines = per_track.agg(F.sum("lines")).scalar()
+    sold = per_track.join(named, "track_id").groupBy("genre").agg(F.sum("lines").alias("lines_sold"))
+    catalog_share = ratio("catalog_tracks", all_tracks)
+    sales_share = ratio("lines_sold", all_lines)
+    return (catalog.join(sold, "genre", "left")
+            .withColumn("lines_sold", F.coalesce(F.col("lines_sold"), F.lit(0)).cast("bigint"))
+            .select("genre", F.col("catalog_tracks").cast("bigint"),
+                    catalog_share.alias("catalog_share"), "lines_sold",
+                    sales_share.alias("sales_share"),
+                    F.try_divide(sales_share, catalog_share).alias("lift")))

@@ -406,3 +406,21 @@ def customer_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-quarter header sales per market from a monthly linear trend."""
     store = load_store(spark, root)
     return timeline.customer_spend_forecast(store.invoice, store.buyer)
+
+
+# Further views of the same questions.
+
+def album_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Header revenue of whole-album invoices versus the rest."""
+    store = load_store(spark, root)
+    return baskets.album_revenue_share(store.unique_lines(), store.track, store.invoice)
+
+
+def catalog_vs_sales_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's share of the catalogue beside its share of lines sold."""
+    return shares.catalog_vs_sales_share(load_store(spark, root))
+
+
+def market_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Order count, mean, spread and small-sample flag per pooled market."""
+    return markets.market_confidence(load_store(spark, root))
