@@ -50,7 +50,7 @@ def market_metrics(spark: SparkSession, root: str) -> DataFrame:
 def bundle_purchase_mix(spark: SparkSession, root: str) -> DataFrame:
     """Whole-album invoices versus the rest, as counts and shares of all headers."""
     store = load_store(spark, root)
-    return baskets.bundle_purchase_mix(store.unique_lines(), store.track, store.invoice)
+    return baskets.bundle_purchase_mix(store.invoice_line, store.track, store.invoice)
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +67,7 @@ def pool_rare_groups(spark: SparkSession, root: str) -> DataFrame:
 def classify_baskets(spark: SparkSession, root: str) -> DataFrame:
     """Whole-album flag of every invoice on the lines."""
     store = load_store(spark, root)
-    return baskets.classify_baskets(store.unique_lines(), store.track)
+    return baskets.classify_baskets(store.invoice_line, store.track)
 
 
 # Report tables.
@@ -248,7 +248,7 @@ def sibling_lookup(spark: SparkSession, root: str) -> DataFrame:
 def bundle_mix_by_market(spark: SparkSession, root: str) -> DataFrame:
     """Whole-album versus other invoices per customer country."""
     store = load_store(spark, root)
-    return baskets.bundle_mix_by_market(store.unique_lines(), store.track, store.invoice,
+    return baskets.bundle_mix_by_market(store.invoice_line, store.track, store.invoice,
                                         store.buyer)
 
 
@@ -413,7 +413,7 @@ def customer_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
 def album_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Header revenue of whole-album invoices versus the rest."""
     store = load_store(spark, root)
-    return baskets.album_revenue_share(store.unique_lines(), store.track, store.invoice)
+    return baskets.album_revenue_share(store.invoice_line, store.track, store.invoice)
 
 
 def catalog_vs_sales_share(spark: SparkSession, root: str) -> DataFrame:

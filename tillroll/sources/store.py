@@ -78,13 +78,40 @@ def check_schema(name: str, df: DataFrame, declared: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+# Footer schemas already read and checked in this process, keyed by the
+# file's path, size, file count and modification time, so reloading an
+# unchanged table does not read its footers again; any change to the files
+# changes the key and the table is inferred and checked afresh.
+_CHECKED: dict[tuple, T.StructType] = {}
+
+
+def _signature(spark: SparkSession, path: str) -> tuple | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not fs.exists(hpath):
+        return None
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (str(fs.makeQualified(hpath).toString()), summary.getLength(),
+            summary.getFileCount(), status.getModificationTime())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one store table from ``<root>/<name>.parquet`` and check its schema.
 
     A missing file fails here, on the driver, before any job is planned.
     """
-    df = spark.read.parquet(table_path(root, name))
-    return check_schema(name, df, STORE_SCHEMAS[name])
+    path = table_path(root, name)
+    key = _signature(spark, path)
+    known = _CHECKED.get((name, key)) if key is not None else None
+    if known is not None:
+        return check_schema(name, spark.read.schema(known).parquet(path), STORE_SCHEMAS[name])
+    df = spark.read.parquet(path)
+    checked = check_schema(name, df, STORE_SCHEMAS[name])
+    if key is not None:
+        _CHECKED[(name, key)] = df.schema
+    return checked
 
 
 def load_store(spark: SparkSession, root: str) -> Store:
