@@ -143,3 +143,10 @@ def test_empty_lines_give_empty_results(spark):
     assert rows(markets.market_metrics(store)) == []
     assert rows(baskets.bundle_purchase_mix(store.invoice_line, store.track, store.invoice)) == []
     assert sorted(rows(reps.rep_sales(store)))[0][2] == 8.0
+
+
+def test_promising_markets_picks_above_mean(spark):
+    store = make_store(spark)
+    got = rows(markets.promising_markets(markets.market_table(store), min_lift_pct=5.0))
+    # Mean average order over USA 2.25, India 2, Other 2 is 2.0833; only USA is 8% above it.
+    assert [(r[0], r[3], r[-1]) for r in got] == [("USA", 4, True)]

@@ -15,7 +15,7 @@ from tillroll.functions.columns import as_double
 from tillroll.operators.reps import customer_totals
 from tillroll.sources.store import Store
 
-# Reference SQL for each employee's depth, top manager and chain of managers.
+# SQL stating each employee's depth, top manager and chain of managers.
 EMPLOYEE_REPORTING_DEPTH_SQL = """
 WITH RECURSIVE chain(employee_id, ancestor, dist) AS (
   SELECT employee_id, reports_to, 1 FROM employee WHERE reports_to IS NOT NULL
@@ -29,7 +29,7 @@ FROM employee e LEFT JOIN chain c ON c.employee_id = e.employee_id
 GROUP BY e.employee_id
 """
 
-# Reference SQL for own and team sales of every employee.
+# SQL stating own and team sales of every employee.
 REP_HIERARCHY_SALES_SQL = """
 WITH RECURSIVE chain(employee_id, ancestor) AS (
   SELECT employee_id, reports_to FROM employee WHERE reports_to IS NOT NULL

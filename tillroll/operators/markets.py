@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_double, money, ratio
 from tillroll.sources.store import Store
 
-# Reference SQL for market metrics with one-customer countries pooled as 'Other'.
+# SQL stating market metrics with one-customer countries pooled as 'Other'.
 MARKET_METRICS_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, unit_price FROM invoice_line),
 sizes AS (SELECT country, count(*) AS n FROM buyer WHERE country IS NOT NULL GROUP BY country),
@@ -39,14 +39,14 @@ ORDER BY country IS NOT DISTINCT FROM 'Other', sales DESC NULLS LAST, country AS
 
 _MARKET_ROWS = MARKET_METRICS_SQL.split("SELECT country, CAST(customers")[0]
 
-# Reference SQL for each market's share of all sales.
+# SQL stating each market's share of all sales.
 SALES_BREAKDOWN_SQL = _MARKET_ROWS + """
 SELECT country, CAST(sales AS DOUBLE) AS total_sales,
        CAST(sales AS DOUBLE) / NULLIF(CAST((SELECT sum(sales) FROM agg) AS DOUBLE), 0) AS share
 FROM agg
 """
 
-# Reference SQL for each market's percent of buyers and of sales.
+# SQL stating each market's percent of buyers and of sales.
 PERCENT_OF_TOTAL_SQL = _MARKET_ROWS + """
 SELECT country,
        CAST(customers * 100 AS DOUBLE) / NULLIF((SELECT sum(customers) FROM agg), 0) AS customers_pct,
@@ -54,13 +54,13 @@ SELECT country,
 FROM agg
 """
 
-# Reference SQL for value per buyer of unpooled markets.
+# SQL stating value per buyer of unpooled markets.
 MARKET_CUSTOMER_VALUE_SQL = _MARKET_ROWS + """
 SELECT country, CAST(sales AS DOUBLE) / customers AS customer_lifetime_value
 FROM agg WHERE country IS DISTINCT FROM 'Other'
 """
 
-# Reference SQL for market positions with 'Other' pinned last.
+# SQL stating market positions with 'Other' pinned last.
 SORT_PINNED_LAST_SQL = _MARKET_ROWS + """
 SELECT CAST(row_number() OVER (ORDER BY country IS NOT DISTINCT FROM 'Other', sales DESC NULLS LAST,
                                country ASC NULLS LAST) AS INTEGER) AS position,
@@ -68,7 +68,7 @@ SELECT CAST(row_number() OVER (ORDER BY country IS NOT DISTINCT FROM 'Other', sa
 FROM agg
 """
 
-# Reference SQL for the market metrics per calendar year.
+# SQL stating the market metrics per calendar year.
 MARKET_METRICS_BY_YEAR_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, unit_price FROM invoice_line),
 sizes AS (SELECT country, count(*) AS n FROM buyer WHERE country IS NOT NULL GROUP BY country),
@@ -89,14 +89,14 @@ SELECT year, country, CAST(customers AS BIGINT) AS customers, CAST(sales AS DOUB
 FROM agg
 """
 
-# Reference SQL for relabelling one-customer countries as 'Other'.
+# SQL stating relabelling one-customer countries as 'Other'.
 POOL_RARE_GROUPS_SQL = """
 WITH sizes AS (SELECT country, count(*) AS n FROM buyer WHERE country IS NOT NULL GROUP BY country)
 SELECT b.customer_id, CASE WHEN s.n <= 1 THEN 'Other' ELSE b.country END AS country
 FROM buyer b LEFT JOIN sizes s ON s.country = b.country
 """
 
-# Reference SQL for the number of customers in each customer's market.
+# SQL stating the number of customers in each customer's market.
 CORRELATED_COUNT_SQL = """
 SELECT b.customer_id, b.country,
        CAST((SELECT count(*) FROM buyer o WHERE o.country = b.country) AS BIGINT) AS market_customers
@@ -237,21 +237,26 @@ def sort_pinned_last(metrics: DataFrame, label: str = "Other") -> DataFrame:
             .orderBy("position"))
 
 
-def promising_markets(metrics: DataFrame, label: str = "Other", min_lift_pct: float = 5.0,
+def promising_markets(table: DataFrame, label: str = "Other", min_lift_pct: float = 5.0,
                       min_orders: int = 30) -> DataFrame:
-    """Markets with growth potential: orders larger than the typical market's.
-
-    A market is promising when its average order is at least ``min_lift_pct``
-    percent above the unweighted mean over markets and its value per buyer is
-    above the mean as well: buyers there spend more per order and over their
-    lifetime. The pooled row and a NULL market are never picked. Markets with
-    fewer than ``min_orders`` orders are kept but flagged, since a small
-    sample gives little confidence.
+    """Markets with growth potential: orders and buyers worth more than the typical market's.
+
+    ``table`` is :func:`market_table` (customers, exact sales, orders per
+    pooled market). A market is promising when its average order is at least
+    ``min_lift_pct`` percent above the unweighted mean over all markets and
+    its value per buyer is above that mean as well: buyers there spend more
+    per order and over their lifetime. The pooled row and a NULL market are
+    never picked. Markets with fewer than ``min_orders`` orders are kept but
+    flagged, since a small sample gives little confidence.
     """
     everything = _all_rows()
+    metrics = table.select(
+        "country", F.col("customers").cast("bigint"), as_double("sales").alias("total_sales"),
+        F.col("orders").cast("bigint"),
+        ratio("sales", "orders").alias("average_order"),
+        ratio("sales", "customers").alias("customer_lifetime_value"))
     scored = metrics.select(
-        "country", "customers", "total_sales", "average_order", "customer_lifetime_value",
-        F.round(F.col("total_sales") / F.col("average_order")).cast("bigint").alias("orders"),
+        "*",
         (F.try_divide(F.col("average_order") * 100, F.avg("average_order").over(everything)) - 100)
         .alias("order_lift_pct"),
         (F.try_divide(F.col("customer_lifetime_value") * 100,
@@ -264,7 +269,7 @@ def promising_markets(metrics: DataFrame, label: str = "Other", min_lift_pct: fl
             .orderBy(F.col("order_lift_pct").desc(), F.col("country")))
 
 
-# Reference SQL for order statistics per pooled market.
+# SQL stating order statistics per pooled market.
 MARKET_CONFIDENCE_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, unit_price FROM invoice_line),
 sizes AS (SELECT country, count(*) AS n FROM buyer WHERE country IS NOT NULL GROUP BY country),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_double, fold_text, money
 from tillroll.sources.store import Store
 
-# Reference SQL for the rule-violation counts of the raw store tables.
+# SQL stating the rule-violation counts of the raw store tables.
 VALIDATE_STORE_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM invoice_line),
 checks AS (
@@ -36,7 +36,7 @@ checks AS (
 SELECT check_name, CAST(violations AS BIGINT) AS violations FROM checks
 """
 
-# Reference SQL for lines that point to no invoice or no known track.
+# SQL stating lines that point to no invoice or no known track.
 QUARANTINE_ORPHAN_LINES_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id FROM invoice_line)
 SELECT invoice_line_id, invoice_id, track_id,
@@ -48,13 +48,13 @@ WHERE invoice_id NOT IN (SELECT invoice_id FROM invoice)
    OR track_id IS NULL OR track_id NOT IN (SELECT track_id FROM track)
 """
 
-# Reference SQL for invoice line ids delivered more than once.
+# SQL stating invoice line ids delivered more than once.
 DUPLICATE_DELIVERY_REPORT_SQL = """
 SELECT invoice_line_id, min(invoice_id) AS invoice_id, CAST(count(*) AS BIGINT) AS copies
 FROM invoice_line GROUP BY invoice_line_id HAVING count(*) >= 2
 """
 
-# Reference SQL for invoices whose header total disagrees with their lines.
+# SQL stating invoices whose header total disagrees with their lines.
 HEADER_LINE_RECONCILIATION_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM invoice_line),
 sums AS (SELECT invoice_id, sum(unit_price * quantity) AS s FROM lines GROUP BY invoice_id)
@@ -65,13 +65,13 @@ FROM invoice i LEFT JOIN sums s ON s.invoice_id = i.invoice_id
 WHERE i.total IS NULL OR i.total <> COALESCE(s.s, 0)
 """
 
-# Reference SQL for invoice headers without lines.
+# SQL stating invoice headers without lines.
 EMPTINESS_TEST_SQL = """
 SELECT invoice_id, customer_id, CAST(total AS DOUBLE) AS total FROM invoice i
 WHERE NOT EXISTS (SELECT 1 FROM invoice_line l WHERE l.invoice_id = i.invoice_id)
 """
 
-# Reference SQL for catalog tracks missing an album or a genre.
+# SQL stating catalog tracks missing an album or a genre.
 IS_NULL_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS tracks,
        CAST(count(*) FILTER (WHERE album_id IS NULL) AS BIGINT) AS null_album,
@@ -79,13 +79,13 @@ SELECT CAST(count(*) AS BIGINT) AS tracks,
 FROM track
 """
 
-# Reference SQL for customers with no invoice at all.
+# SQL stating customers with no invoice at all.
 CUSTOMERS_WITHOUT_PURCHASES_SQL = """
 SELECT customer_id, country, support_rep_id FROM buyer b
 WHERE NOT EXISTS (SELECT 1 FROM invoice i WHERE i.customer_id = b.customer_id)
 """
 
-# Reference SQL for unsold catalog tracks per genre name.
+# SQL stating unsold catalog tracks per genre name.
 TRACKS_NEVER_SOLD_SQL = """
 WITH named AS (
   SELECT t.track_id, g.name AS genre,
@@ -96,7 +96,7 @@ SELECT genre, CAST(count(*) FILTER (WHERE unsold) AS BIGINT) AS unsold_tracks,
 FROM named GROUP BY genre HAVING count(*) FILTER (WHERE unsold) > 0
 """
 
-# Reference SQL for lines charged a price other than the track's list price.
+# SQL stating lines charged a price other than the track's list price.
 PRICE_DEVIATION_LINES_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM invoice_line)
 SELECT t.track_id, CAST(t.unit_price AS DOUBLE) AS list_price, CAST(count(*) AS BIGINT) AS deviating_lines,
@@ -106,7 +106,7 @@ WHERE l.unit_price IS NOT NULL AND l.unit_price <> t.unit_price
 GROUP BY t.track_id, t.unit_price
 """
 
-# Reference SQL for country spellings that differ only by case or surrounding spaces.
+# SQL stating country spellings that differ only by case or surrounding spaces.
 COUNTRY_SPELLING_VARIANTS_SQL = """
 WITH spelled AS (
   SELECT lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS folded, country, count(*) AS n
@@ -200,7 +200,10 @@ def header_line_reconciliation(store: Store) -> DataFrame:
 
 def emptiness_test(invoice: DataFrame, invoice_line: DataFrame) -> DataFrame:
     """Invoice headers that no line points to, with their header amount."""
-    return (invoice.join(invoice_line.select("invoice_id"), "invoice_id", "left_anti")
+    # Line invoice ids are reduced to distinct values first (a partial
+    # aggregate per task), so the anti join shuffles one row per invoice.
+    with_lines = invoice_line.select("invoice_id").distinct()
+    return (invoice.join(with_lines, "invoice_id", "left_anti")
             .select("invoice_id", "customer_id", as_double("total").alias("total")))
 
 
@@ -213,7 +216,10 @@ def is_null(track: DataFrame) -> DataFrame:
 
 def customers_without_purchases(buyer: DataFrame, invoice: DataFrame) -> DataFrame:
     """Customers that appear on no invoice."""
-    return (buyer.join(invoice.select("customer_id"), "customer_id", "left_anti")
+    # Distinct buyers first: the wholesale account's many invoices collapse
+    # to one row per task before the anti join's shuffle.
+    buying = invoice.select("customer_id").distinct()
+    return (buyer.join(buying, "customer_id", "left_anti")
             .select("customer_id", "country", "support_rep_id"))
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_double, full_name, money, ratio
 from tillroll.sources.store import Store
 
-# Reference SQL for header totals per customer with the customer's representative.
+# SQL stating header totals per customer with the customer's representative.
 CUSTOMER_SPEND_SQL = """
 SELECT i.customer_id, b.support_rep_id, CAST(sum(i.total) AS DOUBLE) AS total
 FROM invoice i JOIN buyer b ON b.customer_id = i.customer_id
 GROUP BY i.customer_id, b.support_rep_id
 """
 
-# Reference SQL for header totals credited to each representative by full name.
+# SQL stating header totals credited to each representative by full name.
 REP_SALES_SQL = """
 SELECT e.first_name || ' ' || e.last_name AS employee, min(e.hire_date) AS hire_date,
        CAST(sum(i.total) AS DOUBLE) AS total_sales
@@ -30,13 +30,13 @@ JOIN employee e ON e.employee_id = b.support_rep_id
 GROUP BY 1
 """
 
-# Reference SQL for representatives ordered by ascending sales.
+# SQL stating representatives ordered by ascending sales.
 REP_RANKING_SQL = """
 WITH r AS (""" + REP_SALES_SQL + """)
 SELECT employee, total_sales FROM r ORDER BY total_sales ASC NULLS LAST, employee ASC NULLS LAST
 """
 
-# Reference SQL for credited sales per representative and calendar year.
+# SQL stating credited sales per representative and calendar year.
 REP_SALES_BY_YEAR_SQL = """
 SELECT CAST(year(i.invoice_date) AS INTEGER) AS year, e.first_name || ' ' || e.last_name AS employee,
        CAST(count(*) AS BIGINT) AS invoices, CAST(sum(i.total) AS DOUBLE) AS total_sales
@@ -45,7 +45,7 @@ JOIN employee e ON e.employee_id = b.support_rep_id
 GROUP BY 1, 2
 """
 
-# Reference SQL for each representative's three biggest customers.
+# SQL stating each representative's three biggest customers.
 TOP_CUSTOMERS_PER_REP_SQL = """
 WITH spend AS (
   SELECT i.customer_id, b.support_rep_id, CAST(sum(i.total) AS DOUBLE) AS spend
@@ -116,8 +116,8 @@ def rep_sales_by_year(store: Store) -> DataFrame:
 def rep_gap(sales: DataFrame) -> DataFrame:
     """Gap between the best and the worst selling representative.
 
-    gap_pct is the bottom's shortfall as a percent of the top's sales, the
-    headline "difference in sales between the top and the bottom employee".
+    gap_pct is the bottom's shortfall as a percent of the top's sales: how
+    much less the weakest representative sells than the strongest.
     """
     ranked = sales.filter(F.col("total_sales").isNotNull())
     return ranked.agg(

@@ -11,24 +11,24 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_double, money, ratio
 
-# Reference SQL for classifying invoices as large or small at 10.00.
+# SQL stating classifying invoices as large or small at 10.00.
 CASE_WHEN_SQL = """
 SELECT invoice_id, CASE WHEN total >= 10.00 THEN 'large' ELSE 'small' END AS size FROM invoice
 """
 
-# Reference SQL for invoices billed to the USA or Canada.
+# SQL stating invoices billed to the USA or Canada.
 FILTER_IN_SQL = """
 SELECT invoice_id, billing_country, CAST(total AS DOUBLE) AS total
 FROM invoice WHERE billing_country IN ('USA', 'Canada')
 """
 
-# Reference SQL for lines sold at a positive price in a quantity above one.
+# SQL stating lines sold at a positive price in a quantity above one.
 PREDICATE_AND_SQL = """
 SELECT DISTINCT invoice_line_id, CAST(unit_price AS DOUBLE) AS unit_price, quantity
 FROM invoice_line WHERE unit_price > 0 AND quantity > 1
 """
 
-# Reference SQL for the sum and mean of header totals.
+# SQL stating the sum and mean of header totals.
 COLUMN_SUMMARY_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS invoices, CAST(count(total) AS BIGINT) AS counted,
        CAST(sum(total) AS DOUBLE) AS total_sum,

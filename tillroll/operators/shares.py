@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_double, money, percent_label, ratio
 from tillroll.sources.store import Store, unique_lines
 
-# Reference SQL for the ten best-selling genres in the USA (default parameters),
+# SQL stating the ten best-selling genres in the USA (default parameters),
 # written for DuckDB over the six store tables registered under their names.
 CATEGORY_SHARE_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id FROM invoice_line),
@@ -34,7 +34,7 @@ ORDER BY tracks_sold DESC, genre ASC NULLS LAST
 LIMIT 10
 """
 
-# Reference SQL for the top ten genres of every market at once.
+# SQL stating the top ten genres of every market at once.
 CATEGORY_SHARE_BY_MARKET_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id FROM invoice_line),
 market AS (
@@ -56,7 +56,7 @@ SELECT country, genre, CAST(tracks_sold AS BIGINT) AS tracks_sold, percentage_so
 FROM ranked WHERE rank <= 10
 """
 
-# Reference SQL for line revenue and its share per genre name over all markets.
+# SQL stating line revenue and its share per genre name over all markets.
 GENRE_REVENUE_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, track_id, unit_price, quantity FROM invoice_line),
 named AS (
@@ -69,13 +69,13 @@ SELECT genre, CAST(lines AS BIGINT) AS lines, CAST(revenue AS DOUBLE) AS revenue
 FROM per_genre
 """
 
-# Reference SQL for the share labels of the USA top ten.
+# SQL stating the share labels of the USA top ten.
 SHARE_LABELS_SQL = """
 WITH top AS (""" + CATEGORY_SHARE_SQL + """)
 SELECT genre, tracks_sold, CAST(trunc(percentage_sold * 100) AS BIGINT)::VARCHAR || '%' AS label FROM top
 """
 
-# Reference SQL for reading Rock's share of the USA top ten.
+# SQL stating reading Rock's share of the USA top ten.
 LOOKUP_BY_LABEL_SQL = """
 WITH top AS (""" + CATEGORY_SHARE_SQL + """)
 SELECT genre, percentage_sold FROM top WHERE genre = 'Rock'
@@ -211,7 +211,7 @@ def lookup_by_label(shares: DataFrame, genre: str) -> DataFrame:
     return shares.filter(F.col("genre") == F.lit(genre)).select("genre", "percentage_sold")
 
 
-# Reference SQL for each genre's share of the catalogue beside its share of lines sold.
+# SQL stating each genre's share of the catalogue beside its share of lines sold.
 CATALOG_VS_SALES_SHARE_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, track_id FROM invoice_line),
 named AS (SELECT t.track_id, g.name AS genre FROM track t JOIN genre g ON g.genre_id = t.genre_id),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_double, money, ratio
 from tillroll.sources.store import Store
 
-# Reference SQL for invoices, lines and revenue per calendar month.
+# SQL stating invoices, lines and revenue per calendar month.
 MONTHLY_REVENUE_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM invoice_line),
 per_invoice AS (SELECT invoice_id, count(*) AS lines, sum(unit_price * quantity) AS revenue
@@ -27,7 +27,7 @@ FROM invoice i LEFT JOIN per_invoice p ON p.invoice_id = i.invoice_id
 GROUP BY 1
 """
 
-# Reference SQL for customers and sales by first-purchase year and year of sale.
+# SQL stating customers and sales by first-purchase year and year of sale.
 CUSTOMER_COHORTS_SQL = """
 WITH firsts AS (SELECT customer_id, min(year(invoice_date)) AS cohort FROM invoice GROUP BY 1)
 SELECT CAST(f.cohort AS INTEGER) AS cohort, CAST(year(i.invoice_date) AS INTEGER) AS year,
@@ -37,7 +37,7 @@ FROM invoice i JOIN firsts f ON f.customer_id = i.customer_id
 GROUP BY 1, 2
 """
 
-# Reference SQL for the share of buyers who bought more than once, per market.
+# SQL stating the share of buyers who bought more than once, per market.
 REPEAT_PURCHASE_RATE_SQL = """
 WITH per_customer AS (SELECT customer_id, count(*) AS n FROM invoice GROUP BY 1)
 SELECT b.country, CAST(count(*) AS BIGINT) AS buyers,
@@ -47,7 +47,7 @@ FROM per_customer p JOIN buyer b ON b.customer_id = p.customer_id
 GROUP BY b.country
 """
 
-# Reference SQL for invoices dated before the latest date among smaller ids.
+# SQL stating invoices dated before the latest date among smaller ids.
 LATE_INVOICE_REPORT_SQL = """
 WITH prior AS (
   SELECT invoice_id, invoice_date,

@@ -310,7 +310,7 @@ def rep_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def promising_markets(spark: SparkSession, root: str) -> DataFrame:
     """Markets whose orders and buyers are worth more than the typical market's."""
-    return markets.promising_markets(market_metrics(spark, root))
+    return markets.promising_markets(markets.market_table(load_store(spark, root)))
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:

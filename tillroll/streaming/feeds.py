@@ -26,12 +26,12 @@ from tillroll.sources.schemas import STORE_SCHEMAS
 from tillroll.sources.storage import CommitLog
 from tillroll.sources.store import read_table
 
-# Reference SQL for the merged line table: each line id once, as delivered.
+# SQL stating the merged line table: each line id once, as delivered.
 MERGE_INVOICE_LINES_SQL = """
 SELECT DISTINCT invoice_line_id, invoice_id, track_id, unit_price, quantity FROM invoice_line
 """
 
-# Reference SQL for lines per genre name with repeated deliveries ignored.
+# SQL stating lines per genre name with repeated deliveries ignored.
 STREAMING_GENRE_COUNTS_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, track_id FROM invoice_line)
 SELECT g.name AS genre, CAST(count(*) AS BIGINT) AS lines
@@ -39,14 +39,14 @@ FROM lines l LEFT JOIN track t ON t.track_id = l.track_id LEFT JOIN genre g ON g
 GROUP BY g.name
 """
 
-# Reference SQL for header sales per billing market and hour.
+# SQL stating header sales per billing market and hour.
 STREAMING_HOURLY_COUNTRY_REVENUE_SQL = """
 SELECT date_trunc('hour', invoice_date) AS window_start, billing_country,
        CAST(count(*) AS BIGINT) AS invoices, CAST(sum(total) AS DOUBLE) AS sales
 FROM invoice GROUP BY 1, 2
 """
 
-# Reference SQL for daily header sales per representative.
+# SQL stating daily header sales per representative.
 STREAMING_DAILY_REP_SALES_SQL = """
 SELECT CAST(i.invoice_date AS DATE) AS day, b.support_rep_id,
        CAST(count(*) AS BIGINT) AS invoices, CAST(sum(i.total) AS DOUBLE) AS sales
