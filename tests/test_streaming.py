@@ -84,6 +84,10 @@ def test_invoice_feeds_count_every_row_once(spark, data_dir, scratch):
     assert sum(r["invoices"] for r in hourly.collect()) == store.invoice.count()
     keys = hourly.select("window_start", "billing_country")
     assert keys.count() == keys.distinct().count()
+    final = feeds.finalized_windows(spark, hourly_out)
+    assert final.count() == final.select("window_start", "billing_country").distinct().count()
+    assert 0 < final.count() < hourly.count()
+    assert final.subtract(hourly).count() == 0
     credited = (store.invoice.join(store.buyer.select("customer_id", "support_rep_id"),
                                    "customer_id").filter("support_rep_id IS NOT NULL").count())
     assert sum(r["invoices"] for r in daily.collect()) == credited

@@ -189,26 +189,45 @@ def bundle_classification(spark: SparkSession, feed_folder: str, catalog_root: s
     return latest_per_key(committed_rows(spark, log, current.schema), ["invoice_id"])
 
 
+def _hourly(spark: SparkSession, feed_folder: str, lateness: str, files_per_batch: int):
+    invoices = (feed(spark, feed_folder, "invoice", files_per_batch)
+                .withColumn("event_time", _instant(F.col("invoice_date")))
+                .withWatermark("event_time", lateness))
+    return (invoices.groupBy(F.window("event_time", "1 hour").alias("w"), "billing_country")
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum(money("total")).alias("sales"))
+            .select(_wall_clock(F.col("w.start")).alias("window_start"), "billing_country",
+                    "invoices", F.col("sales").cast("double").alias("sales")))
+
+
 def hourly_country_revenue(spark: SparkSession, feed_folder: str, out: str,
                            lateness: str = "120 days", files_per_batch: int = 1) -> DataFrame:
     """Header sales per (hour, billing market) with late rows allowed; current table.
 
-    Windows older than the watermark are final: their state is dropped and
-    their last committed row no longer changes.
+    Two sinks share the windowed aggregate. In append mode, Spark's file sink
+    writes each window once, when the watermark (latest event time less
+    ``lateness``) has passed its end, so the window is final; its own log makes
+    the writes exactly-once across restarts (:func:`finalized_windows` reads
+    it). In update mode, every batch's changed windows are committed, so the
+    returned table also holds the windows still open at the end of the feed.
     """
-    invoices = (feed(spark, feed_folder, "invoice", files_per_batch)
-                .withColumn("event_time", _instant(F.col("invoice_date")))
-                .withWatermark("event_time", lateness))
-    hourly = (invoices.groupBy(F.window("event_time", "1 hour").alias("w"), "billing_country")
-              .agg(F.count(F.lit(1)).alias("invoices"), F.sum(money("total")).alias("sales"))
-              .select(_wall_clock(F.col("w.start")).alias("window_start"), "billing_country",
-                      "invoices", F.col("sales").cast("double").alias("sales")))
+    closed = (_hourly(spark, feed_folder, lateness, files_per_batch).writeStream
+              .outputMode("append").format("parquet")
+              .option("path", f"{out}/finalized")
+              .option("checkpointLocation", f"{out}/_checkpoint_finalized")
+              .trigger(availableNow=True).start())
+    closed.awaitTermination()
+    hourly = _hourly(spark, feed_folder, lateness, files_per_batch)
     log = CommitLog(spark, out)
     run_to_end(hourly, log, "update", f"{out}/_checkpoint")
     return latest_per_key(committed_rows(spark, log, hourly.schema),
                           ["window_start", "billing_country"])
 
 
+def finalized_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Windows written as final by :func:`hourly_country_revenue` under ``out``."""
+    return spark.read.parquet(f"{out}/finalized")
+
+
 def daily_rep_sales(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
                     files_per_batch: int = 1) -> DataFrame:
     """Header sales per (day, representative) of existing customers; current table."""
