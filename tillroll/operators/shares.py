@@ -18,19 +18,18 @@ from tillroll.sources.store import Store, unique_lines
 # SQL stating the ten best-selling genres in the USA (default parameters),
 # written for DuckDB over the six store tables registered under their names.
 CATEGORY_SHARE_SQL = """
-WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id FROM invoice_line),
-market AS (
-  SELECT l.* FROM lines l
-  JOIN invoice i ON i.invoice_id = l.invoice_id
-  JOIN buyer b ON b.customer_id = i.customer_id
-  WHERE b.country = 'USA')
-SELECT g.name AS genre, CAST(count(*) AS BIGINT) AS tracks_sold,
-       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM market) AS percentage_sold
-FROM market m
-JOIN track t ON t.track_id = m.track_id
-JOIN genre g ON g.genre_id = t.genre_id
-GROUP BY g.name
-ORDER BY tracks_sold DESC, genre ASC NULLS LAST
+WITH sold AS (
+  SELECT DISTINCT invoice_line_id, track_id FROM invoice_line
+  WHERE invoice_id IN (SELECT invoice_id FROM invoice JOIN buyer USING (customer_id)
+                       WHERE buyer.country = 'USA')),
+per_genre AS (
+  SELECT genre.name AS genre, count(*) AS n
+  FROM sold JOIN track USING (track_id) JOIN genre USING (genre_id)
+  GROUP BY genre.name)
+SELECT genre, CAST(n AS BIGINT) AS tracks_sold,
+       n / CAST((SELECT count(*) FROM sold) AS DOUBLE) AS percentage_sold
+FROM per_genre
+ORDER BY n DESC, genre ASC NULLS LAST
 LIMIT 10
 """
 
