@@ -150,14 +150,35 @@ def quarantine_split(store: Store) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_store(store: Store) -> DataFrame:
-    """Rule violations in the raw store tables, one row per check (zeros included)."""
-    raw = store.invoice_line.agg(
-        (F.count(F.lit(1)) - F.count_distinct("invoice_line_id")).alias("repeated_line_delivery"))
-    lines = line_checks(store).agg(
-        F.count_if(~F.col("invoice_known")).alias("line_unknown_invoice"),
-        F.count_if(F.col("track_id").isNull()).alias("line_null_track"),
-        F.count_if(F.col("track_id").isNotNull() & ~F.col("track_known")).alias("line_unknown_track"),
-        F.count_if(F.col("unit_price").isNull() | F.col("quantity").isNull()).alias("line_null_price"))
+    """Rule violations in the raw store tables, one row per check (zeros included).
+
+    The de-duplicated lines are shuffled once (by invoice) and then only
+    aggregated: per invoice, to meet the invoice headers in one full outer
+    join (lines without a header, headers without lines), and per track, to
+    meet the catalogue (NULL and unknown tracks). Repeated deliveries are
+    the raw row count less the unique line count, with no distinct count.
+    """
+    lines = store.unique_lines()
+    raw = store.invoice_line.agg(F.count(F.lit(1)).alias("raw_rows"))
+    per_invoice = lines.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("unit_price").isNull() | F.col("quantity").isNull()).alias("no_price"))
+    headers = store.invoice.select("invoice_id", F.lit(True).alias("header"),
+                                   F.col("total").isNull().alias("no_total"))
+    by_invoice = per_invoice.join(headers, "invoice_id", "full_outer").agg(
+        F.sum("n").alias("unique_lines"),
+        F.coalesce(F.sum(F.when(F.col("header").isNull(), F.col("n"))), F.lit(0))
+        .alias("line_unknown_invoice"),
+        F.coalesce(F.sum("no_price"), F.lit(0)).alias("line_null_price"),
+        F.count_if(F.col("no_total")).alias("invoice_null_total"),
+        F.count_if(F.col("header") & F.col("n").isNull()).alias("invoice_without_lines"))
+    per_track = lines.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+    known_tracks = _exists(store.track, "track_id", "known")
+    by_track = per_track.join(known_tracks, "track_id", "left").agg(
+        F.coalesce(F.sum(F.when(F.col("track_id").isNull(), F.col("n"))), F.lit(0))
+        .alias("line_null_track"),
+        F.coalesce(F.sum(F.when(F.col("track_id").isNotNull() & F.col("known").isNull(),
+                                F.col("n"))), F.lit(0)).alias("line_unknown_track"))
     genres = _exists(store.genre, "genre_id", "genre_known")
     tracks = (store.track.join(genres, "genre_id", "left").agg(
         F.count_if(F.col("album_id").isNull()).alias("track_null_album"),
@@ -167,15 +188,17 @@ def validate_store(store: Store) -> DataFrame:
     buyers = (store.buyer.join(reps, "support_rep_id", "left").agg(
         F.count_if(F.col("country").isNull()).alias("customer_null_country"),
         F.count_if(F.col("rep_known").isNull()).alias("customer_bad_rep")))
-    with_lines = _exists(store.invoice_line, "invoice_id", "has_lines")
-    invoices = (store.invoice.join(with_lines, "invoice_id", "left").agg(
-        F.count_if(F.col("total").isNull()).alias("invoice_null_total"),
-        F.count_if(F.col("has_lines").isNull()).alias("invoice_without_lines")))
-    parts = [raw, lines, tracks, buyers, invoices]
+    # Repeated deliveries: raw rows plus the unique line count taken negative,
+    # summed under one check name by the final aggregate over a dozen rows.
+    raw_part = raw.select(F.col("raw_rows").alias("repeated_line_delivery"))
+    unique_part = by_invoice.select(
+        (-F.coalesce(F.col("unique_lines"), F.lit(0))).alias("repeated_line_delivery"),
+        *[c for c in by_invoice.columns if c != "unique_lines"])
     rows = None
-    for part in parts:
+    for part in (raw_part, unique_part, by_track, tracks, buyers):
         long = part.unpivot([], part.columns, "check_name", "violations")
         rows = long if rows is None else rows.unionByName(long)
+    rows = rows.groupBy("check_name").agg(F.sum("violations").alias("violations"))
     return rows.select("check_name", F.col("violations").cast("bigint"))
 
 
