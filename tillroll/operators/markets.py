@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_double, money, ratio
 from tillroll.sources.store import Store
 
-# SQL stating market metrics with one-customer countries pooled as 'Other'.
-MARKET_METRICS_SQL = """
+# SQL stating per pooled market: buyers, exact line sales and orders (the
+# rows the market queries below are built from).
+_MARKET_ROWS = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, unit_price FROM invoice_line),
 sizes AS (SELECT country, count(*) AS n FROM buyer WHERE country IS NOT NULL GROUP BY country),
 pooled AS (
@@ -30,6 +31,10 @@ agg AS (
   SELECT country, count(DISTINCT customer_id) AS customers, sum(unit_price) AS sales,
          count(DISTINCT invoice_id) AS orders
   FROM sold GROUP BY country)
+"""
+
+# SQL stating market metrics with one-customer countries pooled as 'Other'.
+MARKET_METRICS_SQL = _MARKET_ROWS + """
 SELECT country, CAST(customers AS BIGINT) AS customers, CAST(sales AS DOUBLE) AS total_sales,
        CAST(sales AS DOUBLE) / orders AS average_order,
        CAST(sales AS DOUBLE) / customers AS customer_lifetime_value
@@ -37,8 +42,6 @@ FROM agg
 ORDER BY country IS NOT DISTINCT FROM 'Other', sales DESC NULLS LAST, country ASC NULLS LAST
 """
 
-_MARKET_ROWS = MARKET_METRICS_SQL.split("SELECT country, CAST(customers")[0]
-
 # SQL stating each market's share of all sales.
 SALES_BREAKDOWN_SQL = _MARKET_ROWS + """
 SELECT country, CAST(sales AS DOUBLE) AS total_sales,
@@ -60,6 +63,13 @@ SELECT country, CAST(sales AS DOUBLE) / customers AS customer_lifetime_value
 FROM agg WHERE country IS DISTINCT FROM 'Other'
 """
 
+# SQL stating each market's average order against the unweighted mean of markets.
+DEVIATION_FROM_MEAN_SQL = _MARKET_ROWS + """,
+metrics AS (SELECT country, CAST(sales AS DOUBLE) / orders AS average_order FROM agg)
+SELECT country, average_order * 100 / (SELECT avg(average_order) FROM metrics) - 100 AS pct_difference
+FROM metrics WHERE country IS DISTINCT FROM 'Other'
+"""
+
 # SQL stating market positions with 'Other' pinned last.
 SORT_PINNED_LAST_SQL = _MARKET_ROWS + """
 SELECT CAST(row_number() OVER (ORDER BY country IS NOT DISTINCT FROM 'Other', sales DESC NULLS LAST,

@@ -134,6 +134,17 @@ def unique_lines(invoice_line: DataFrame, by_invoice: bool = True) -> DataFrame:
     return invoice_line.dropDuplicates(["invoice_id", "invoice_line_id"])
 
 
+# SQL stating rows read and distinct keys of each table.
+LOAD_STORE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(count(DISTINCT {key}) AS BIGINT) AS distinct_keys FROM {name}"
+    for name, key in STORE_KEYS.items())
+
+# SQL stating the listing of a namespace holding only the six store views.
+LIST_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS name, 'view' AS type" for name in STORE_TABLES)
+
+
 def register_store(store: Store) -> None:
     """Register each store table as a temporary view under its own name."""
     for name, df in store.tables().items():
