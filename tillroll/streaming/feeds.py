@@ -23,7 +23,7 @@ from tillroll.functions.columns import money
 from tillroll.operators.baskets import track_albums
 from tillroll.session import stable_location
 from tillroll.sources.schemas import STORE_SCHEMAS
-from tillroll.sources.storage import CommitLog
+from tillroll.sources.storage import CommitLog, is_folder
 from tillroll.sources.store import read_table
 
 # SQL stating the merged line table: each line id once, as delivered.
@@ -60,13 +60,19 @@ def _epoch():
 
 
 def feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of ``table`` in ``folder`` (``<table>.parquet`` or ``<table>/``)."""
+    """Stream the files of ``table`` under ``folder``.
+
+    A table stored as a folder (``<table>.parquet/`` or ``<table>/``) is
+    streamed file by file from that folder. Otherwise the table's files lie
+    in ``folder`` itself, named ``<table>.parquet`` or ``<table>-<part>.parquet``
+    as deliveries arrive, and are picked out by name.
+    """
     schema = STORE_SCHEMAS[table]
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .option("recursiveFileLookup", "true")
-            .parquet(folder))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    for candidate in (f"{folder}/{table}.parquet", f"{folder}/{table}"):
+        if is_folder(spark, candidate):
+            return reader.parquet(candidate)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def _instant(ntz):
