@@ -45,6 +45,16 @@ JOIN employee e ON e.employee_id = b.support_rep_id
 GROUP BY 1, 2
 """
 
+# SQL stating credited sales per day from each hire date to the latest invoice.
+REP_SALES_PER_TENURE_DAY_SQL = """
+WITH r AS (""" + REP_SALES_SQL + """),
+last AS (SELECT max(CAST(invoice_date AS DATE)) AS d FROM invoice)
+SELECT employee, hire_date, CAST(date_diff('day', hire_date, d) AS INTEGER) AS tenure_days, total_sales,
+       CASE WHEN date_diff('day', hire_date, d) > 0 THEN total_sales / date_diff('day', hire_date, d) END
+         AS sales_per_day
+FROM r CROSS JOIN last
+"""
+
 # SQL stating each representative's three biggest customers.
 TOP_CUSTOMERS_PER_REP_SQL = """
 WITH spend AS (
@@ -99,6 +109,22 @@ def rep_sales(store: Store) -> DataFrame:
                  as_double(F.sum("total")).alias("total_sales")))
 
 
+def rep_sales_per_tenure_day(store: Store) -> DataFrame:
+    """Credited sales per day of tenure, counted from hire date to the latest invoice date.
+
+    Columns: employee, hire_date, tenure_days, total_sales, sales_per_day.
+    Representatives hired at different times become comparable; one hired
+    on or after the latest invoice (or with no hire date) gets no rate. The
+    latest invoice date is a one-row aggregate joined to every row.
+    """
+    last = store.invoice.agg(F.max(F.to_date("invoice_date")).alias("_last"))
+    days = F.datediff(F.col("_last"), F.col("hire_date"))
+    return (rep_sales(store).crossJoin(F.broadcast(last))
+            .select("employee", "hire_date", days.alias("tenure_days"), "total_sales",
+                    F.try_divide(F.col("total_sales"), F.when(days > 0, days).cast("double"))
+                    .alias("sales_per_day")))
+
+
 def rep_ranking(sales: DataFrame) -> DataFrame:
     """Representatives by ascending credited sales, NULL sales and names last."""
     return (sales.select("employee", "total_sales")

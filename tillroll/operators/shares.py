@@ -33,6 +33,22 @@ ORDER BY n DESC, genre ASC NULLS LAST
 LIMIT 10
 """
 
+# SQL stating the combined share of Punk, Blues and Pop among USA lines.
+COMBINED_CATEGORY_SHARE_SQL = """
+WITH sold AS (
+  SELECT DISTINCT invoice_line_id, track_id FROM invoice_line
+  WHERE invoice_id IN (SELECT invoice_id FROM invoice JOIN buyer USING (customer_id)
+                       WHERE buyer.country = 'USA')),
+named AS (
+  SELECT sold.invoice_line_id, genre.name AS genre
+  FROM sold LEFT JOIN track USING (track_id) LEFT JOIN genre USING (genre_id))
+SELECT 'Punk, Blues, Pop' AS genres,
+       CAST(count(*) FILTER (WHERE genre IN ('Punk', 'Blues', 'Pop')) AS BIGINT) AS tracks_sold,
+       CAST(count(*) FILTER (WHERE genre IN ('Punk', 'Blues', 'Pop')) AS DOUBLE)
+         / NULLIF(count(*), 0) AS percentage_sold
+FROM named
+"""
+
 # SQL stating the top ten genres of every market at once.
 CATEGORY_SHARE_BY_MARKET_SQL = """
 WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id FROM invoice_line),
@@ -163,6 +179,24 @@ def category_share_by_market(store: Store, k: int = 10) -> DataFrame:
                          "percentage_sold", F.col("rank").cast("int"))
 
 
+def combined_category_share(store: Store, genres: list[str], market: str = "USA") -> DataFrame:
+    """The lines of ``genres`` together, and their share of all lines sold in ``market``.
+
+    One row: genres (the names, comma-separated), tracks_sold and
+    percentage_sold (a fraction of every line in the market, lines of
+    unknown tracks or genres included). Lines are counted per track first,
+    then meet the genre names in one aggregate.
+    """
+    per_track = (lines_of_market(store, market)
+                 .groupBy("track_id").agg(F.count(F.lit(1)).alias("lines")))
+    named = per_track.join(_genre_names(store), "track_id", "left")
+    chosen = F.when(F.col("genre").isin(list(genres)), F.col("lines")).otherwise(F.lit(0))
+    totals = named.agg(F.sum(chosen).alias("chosen"), F.sum("lines").alias("all_lines"))
+    return totals.select(F.lit(", ".join(genres)).alias("genres"),
+                         F.coalesce(F.col("chosen"), F.lit(0)).cast("bigint").alias("tracks_sold"),
+                         ratio("chosen", "all_lines").alias("percentage_sold"))
+
+
 def sampled_category_share(store: Store, market: str = "USA", fraction: float = 0.1,
                            seed: int = 17, k: int = 10) -> DataFrame:
     """Estimate category_share from a uniform sample of lines.

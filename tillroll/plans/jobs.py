@@ -424,3 +424,17 @@ def catalog_vs_sales_share(spark: SparkSession, root: str) -> DataFrame:
 def market_confidence(spark: SparkSession, root: str) -> DataFrame:
     """Order count, mean, spread and small-sample flag per pooled market."""
     return markets.market_confidence(load_store(spark, root))
+
+
+# The genres the store's write-up reads together: punk, blues and pop.
+CHOSEN_GENRES = ["Punk", "Blues", "Pop"]
+
+
+def combined_category_share(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of punk, blues and pop together and their share of all USA lines."""
+    return shares.combined_category_share(load_store(spark, root), CHOSEN_GENRES, market="USA")
+
+
+def rep_sales_per_tenure_day(spark: SparkSession, root: str) -> DataFrame:
+    """Credited sales per day since hire, up to the latest invoice date."""
+    return reps.rep_sales_per_tenure_day(load_store(spark, root))
