@@ -268,15 +268,25 @@ def catalog_vs_sales_share(store: Store) -> DataFrame:
     including those with no known genre. Lines are counted per track before
     they meet the catalogue.
     """
-    named = _genre_names(store)
-    catalog = named.groupBy("genre").agg(F.count(F.lit(1)).alias("catalog_tracks"))
-    all_tracks = store.track.agg(F.count(F.lit(1))).scalar()
+    named = _genre_names(store).withColumn("_known", F.lit(True))
+    # Tracks and lines of unknown genre keep a group of their own, so each
+    # denominator is a sum over at most one row per genre name plus one,
+    # taken by a window over those few rows instead of a second pass.
+    everything = Window.partitionBy()
+    catalog = (store.track.select("track_id").join(named, "track_id", "left")
+               .groupBy("_known", "genre").agg(F.count(F.lit(1)).alias("catalog_tracks"))
+               .withColumn("_all_tracks", F.sum("catalog_tracks").over(everything))
+               .filter(F.col("_known")).drop("_known"))
     per_track = store.unique_lines().groupBy("track_id").agg(F.count(F.lit(1)).alias("lines"))
-    all_lines = per_track.agg(F.sum("lines")).scalar()
-    sold = per_track.join(named, "track_id").groupBy("genre").agg(F.sum("lines").alias("lines_sold"))
-    catalog_share = ratio("catalog_tracks", all_tracks)
-    sales_share = ratio("lines_sold", all_lines)
-    return (catalog.join(sold, "genre", "left")
+    sold_all = (per_track.join(named, "track_id", "left")
+                .groupBy("_known", "genre").agg(F.sum("lines").alias("lines_sold"))
+                .withColumn("_all_lines", F.sum("lines_sold").over(everything)))
+    sold = sold_all.filter(F.col("_known")).drop("_known")
+    all_lines = sold_all.agg(F.max("_all_lines").alias("_all_lines"))
+    catalog_share = ratio("catalog_tracks", "_all_tracks")
+    sales_share = ratio("lines_sold", "_all_lines")
+    return (catalog.join(sold.drop("_all_lines"), "genre", "left")
+            .crossJoin(F.broadcast(all_lines))
             .withColumn("lines_sold", F.coalesce(F.col("lines_sold"), F.lit(0)).cast("bigint"))
             .select("genre", F.col("catalog_tracks").cast("bigint"),
                     catalog_share.alias("catalog_share"), "lines_sold",
