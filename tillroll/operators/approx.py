@@ -82,15 +82,13 @@ def approx_top_tracks(store: Store, min_share: float = 0.01, counters: int = 200
     ids = store.unique_lines().filter(F.col("track_id").isNotNull()).select("track_id")
     summaries = ids.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
     # The line total is the one merged row with a NULL id. Marking it with an
-    # aggregate output (not the grouping key) keeps both reads of ``merged``
-    # one plan, so its exchange is shared; the total joins as a one-row
-    # broadcast.
+    # aggregate output (not the grouping key) stops the optimizer from pushing
+    # the split below the merge, so the query and its total subquery read one
+    # merged summary and its exchange is shared.
     merged = summaries.groupBy("track_id").agg(
         F.sum("n").alias("n"), F.max(F.col("track_id").isNull()).alias("_is_total"))
-    total = merged.filter(F.col("_is_total")).select(F.col("n").alias("_total"))
-    return (merged.filter(~F.col("_is_total"))
-            .crossJoin(F.broadcast(total))
-            .filter(F.col("n") >= F.lit(min_share) * F.col("_total"))
+    total = merged.filter(F.col("_is_total")).select("n").scalar()
+    return (merged.filter(~F.col("_is_total") & (F.col("n") >= F.lit(min_share) * total))
             .select("track_id", F.col("n").cast("bigint").alias("lines_estimate")))
 
 

@@ -282,11 +282,10 @@ def catalog_vs_sales_share(store: Store) -> DataFrame:
                 .groupBy("_known", "genre").agg(F.sum("lines").alias("lines_sold"))
                 .withColumn("_all_lines", F.sum("lines_sold").over(everything)))
     sold = sold_all.filter(F.col("_known")).drop("_known")
-    all_lines = sold_all.agg(F.max("_all_lines").alias("_all_lines"))
+    all_lines = sold_all.agg(F.max("_all_lines")).scalar()
     catalog_share = ratio("catalog_tracks", "_all_tracks")
-    sales_share = ratio("lines_sold", "_all_lines")
+    sales_share = ratio("lines_sold", all_lines)
     return (catalog.join(sold.drop("_all_lines"), "genre", "left")
-            .crossJoin(F.broadcast(all_lines))
             .withColumn("lines_sold", F.coalesce(F.col("lines_sold"), F.lit(0)).cast("bigint"))
             .select("genre", F.col("catalog_tracks").cast("bigint"),
                     catalog_share.alias("catalog_share"), "lines_sold",
