@@ -113,30 +113,36 @@ def late_invoice_report(invoice: DataFrame, rows_per_block: int = 1_000_000) ->
     """Invoices dated earlier than the latest date among invoices with smaller ids.
 
     A running maximum in id order, computed without moving the table into one
-    task: ids are cut into contiguous blocks of about ``rows_per_block`` rows
-    (block width from the id range and row count, taken as scalar subqueries
-    in the same plan). Each block's running maximum is a window partitioned
-    by block; the maximum of all earlier blocks comes from a table of one row
-    per block, whose size is the row count divided by ``rows_per_block``.
+    task, whatever the spread of ids. Ids are cut into blocks ``rows_per_block``
+    ids wide, counted from the lowest id (a scalar subquery in the same
+    plan); since ids are unique, no block holds more rows than that. Each
+    block's running maximum is a window partitioned by block. The maximum of
+    all earlier blocks comes from the table of block maxima, which gets the
+    same treatment one level up: blocks are grouped into super-blocks of
+    ``rows_per_block`` blocks, prefix maxima run within each super-block, and
+    only the table of super-block maxima (one row per ``rows_per_block``
+    squared ids of range) is ordered as a whole.
     """
+    width = int(rows_per_block)
     dated = invoice.select("invoice_id", "invoice_date")
-    bounds = dated.agg(F.min("invoice_id").alias("lo"), F.max("invoice_id").alias("hi"),
-                       F.count(F.lit(1)).alias("n"))
-    lo = bounds.select("lo").scalar()
-    width = bounds.select(F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("hi") - F.col("lo") + 1) / F.greatest(F.ceil(F.col("n") / rows_per_block),
-                                                          F.lit(1)))).cast("bigint")).scalar()
-    blocked = dated.withColumn("block", F.floor((F.col("invoice_id") - lo) / width).cast("bigint"))
-    block_max = blocked.groupBy("block").agg(F.max("invoice_date").alias("block_max"))
-    earlier = (block_max.withColumn(
-        "before_block",
-        F.max("block_max").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("block", "before_block"))
-    in_block = Window.partitionBy("block").orderBy("invoice_id").rowsBetween(
-        Window.unboundedPreceding, -1)
+    lo = dated.agg(F.min("invoice_id")).scalar()
+    blocked = (dated.withColumn("_offset", F.col("invoice_id") - lo)
+               .withColumn("block", F.expr(f"_offset div {width}"))
+               .drop("_offset"))
+    block_max = (blocked.groupBy("block").agg(F.max("invoice_date").alias("block_max"))
+                 .withColumn("super", F.expr(f"block div {width}")))
+    before = Window.unboundedPreceding
+    in_super = block_max.withColumn(
+        "before_in_super",
+        F.max("block_max").over(Window.partitionBy("super").orderBy("block").rowsBetween(before, -1)))
+    super_max = block_max.groupBy("super").agg(F.max("block_max").alias("super_max"))
+    earlier_supers = super_max.select("super", F.max("super_max").over(
+        Window.orderBy("super").rowsBetween(before, -1)).alias("before_super"))
+    earlier = (in_super.join(earlier_supers, "super")
+               .select("block", F.greatest("before_in_super", "before_super").alias("before_block")))
+    in_block = Window.partitionBy("block").orderBy("invoice_id").rowsBetween(before, -1)
     prior = (blocked.withColumn("in_block", F.max("invoice_date").over(in_block))
-             .join(F.broadcast(earlier), "block")
+             .join(earlier, "block")
              .withColumn("prior_max", F.greatest("in_block", "before_block")))
     micros = F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("prior_max"))
     return (prior.filter(F.col("invoice_date") < F.col("prior_max"))
