@@ -247,16 +247,15 @@ FROM invoice GROUP BY billing_country
 def scalar_subquery(spark: SparkSession, root: str) -> DataFrame:
     """Invoices per billing market, with the grand total of invoices on every row.
 
-    The grand total is the sum of the per-market counts (one row, one
-    scan of the invoices), joined to each market row as a broadcast.
+    The grand total is a scalar subquery: the sum of the per-market counts,
+    so the invoices are grouped once and the subquery reads that result.
     """
     per_market = (load_store(spark, root).invoice.groupBy("billing_country")
                   .agg(F.count(F.lit(1)).alias("invoices")))
-    total = per_market.agg(F.sum("invoices").alias("all_invoices"))
-    return (per_market.crossJoin(F.broadcast(total))
-            .select("billing_country", F.col("invoices").cast("bigint"),
-                    F.col("all_invoices").cast("bigint"),
-                    ratio("invoices", "all_invoices").alias("share")))
+    total = per_market.agg(F.sum("invoices")).scalar()
+    return per_market.select("billing_country", F.col("invoices").cast("bigint"),
+                             total.cast("bigint").alias("all_invoices"),
+                             ratio("invoices", total).alias("share"))
 
 
 # Aggregations.
