@@ -156,7 +156,7 @@ def lines_of_market(store: Store, market: str) -> DataFrame:
     if store.clean_lines is not None:
         return store.clean_lines.join(invoices, "invoice_id", "left_semi")
     market = store.invoice_line.join(invoices, "invoice_id", "left_semi")
-    return unique_lines(market, by_invoice=False)
+    return unique_lines(market)
 
 
 def category_share(store: Store, market: str = "USA", k: int = 10) -> DataFrame:
@@ -211,7 +211,7 @@ def sampled_category_share(store: Store, market: str = "USA", fraction: float =
             .cast("double") / float(1 << 53))
     sampled = store.invoice_line.filter(unit < F.lit(fraction))
     invoices = market_invoice_ids(store, F.col("country") == F.lit(market)).select("invoice_id")
-    lines = unique_lines(sampled.join(invoices, "invoice_id", "left_semi"), by_invoice=False)
+    lines = unique_lines(sampled.join(invoices, "invoice_id", "left_semi"))
     top = category_share_of_lines(store, lines, k)
     return (top.select("genre",
                        (as_double("tracks_sold") / F.lit(fraction)).alias("tracks_sold_estimate"),

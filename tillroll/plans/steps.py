@@ -72,7 +72,7 @@ def project_star(spark: SparkSession, root: str) -> DataFrame:
     lines = store.invoice_line.alias("il")
     market = _market_invoices(store, MARKET).alias("m")
     in_market = lines.join(market, F.col("il.invoice_id") == F.col("m.invoice_id"), "left_semi")
-    return unique_lines(in_market.select("il.*"), by_invoice=False)
+    return unique_lines(in_market.select("il.*"))
 
 
 # SQL stating the customers of one market.

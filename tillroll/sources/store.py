@@ -119,18 +119,15 @@ def load_store(spark: SparkSession, root: str) -> Store:
     return Store(**{name: read_table(spark, root, name) for name in STORE_TABLES})
 
 
-def unique_lines(invoice_line: DataFrame, by_invoice: bool = True) -> DataFrame:
+def unique_lines(invoice_line: DataFrame) -> DataFrame:
     """Invoice lines taken once per invoice_line_id.
 
     Repeated deliveries are identical copies of one row, so any copy may be
-    kept. With ``by_invoice`` the lines are hash-partitioned by invoice_id
-    first: copies share an invoice_id, so the de-duplication needs no further
-    shuffle, and later joins or aggregations keyed on invoice_id reuse the
-    same partitioning. Without it, Spark picks the shuffle, which lets a
-    preceding join on invoice_id serve the de-duplication.
+    kept. Copies are first removed within each task, then the survivors are
+    shuffled on (invoice_id, invoice_line_id): a line delivered many times
+    shrinks to one row per task before it moves, and a large invoice spreads
+    over many tasks instead of landing in one.
     """
-    if by_invoice:
-        invoice_line = invoice_line.repartition("invoice_id")
     return invoice_line.dropDuplicates(["invoice_id", "invoice_line_id"])
 
 
