@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import line_cleaning, sentence_pieces, sharding, token_counts, token_files, toxicity
+from tillroll.llm import (decontamination, line_cleaning, near_duplicates, repeated_passages, sentence_pieces, sharding,
+                          token_counts, token_files, toxicity)
 from tillroll.session import fresh_location
 
 
@@ -50,3 +51,21 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     shards = sharding.assign_shards(_table(spark, root, "documents"), shards=8)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 80 in 100 of their two-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), words=2, percent=80)
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that lie in passages of the benchmark, and the items these come from."""
+    found = decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        decontamination.contaminated().alias("contaminated"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once."""
+    return repeated_passages.repeat_report(_table(spark, root, "documents"))
