@@ -38,7 +38,7 @@ def result_schema(docs: DataFrame, fields: str) -> StructType:
 
 
 def map_texts(docs: DataFrame, kernel: Callable[[list[bytes | None]], Sequence], fields: str,
-              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+              id_column: str = "doc_id", text_column: str = "text", step_bytes: int = STEP_BYTES) -> DataFrame:
     """One row per row of ``docs``: its id and the columns ``kernel`` returns for the texts.
 
     ``kernel`` gets the texts of a slice of rows as bytes (None for null) and
@@ -50,7 +50,7 @@ def map_texts(docs: DataFrame, kernel: Callable[[list[bytes | None]], Sequence],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(schema)
         for batch in batches:
-            for part in steps(batch, "text"):
+            for part in steps(batch, "text", step_bytes):
                 columns = kernel(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(values, field.type) for values, field

@@ -38,6 +38,8 @@ from tillroll.llm.shingles import shingle_sets
 from tillroll.llm.storage import saved
 
 BAND_REGISTERS = 4
+#: Text bytes hashed at a time.
+HASHED_BYTES = 1 << 20
 #: Classes compared with each other at a time.
 BLOCK = 2048
 #: A sketch comparison may fall this far below the similarity asked for: more than four standard errors.
@@ -52,7 +54,8 @@ def describe(docs: DataFrame, words: int, id_column: str = "doc_id", text_column
         sums = [[int(mix(elements ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for elements in sets] for salt in (1, 2)]
         return [[len(elements) for elements in sets], *sums, [set_sketch.registers(elements).tobytes() for elements in sets]]
 
-    return map_texts(docs, kernel, "n_shingles long, sum1 long, sum2 long, sketch binary", id_column, text_column)
+    return map_texts(docs, kernel, "n_shingles long, sum1 long, sum2 long, sketch binary", id_column, text_column,
+                     HASHED_BYTES)
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -182,7 +185,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     texts = id_and_text(docs, id_column, text_column).withColumn("doc_id", F.col("doc_id").cast("long"))
     sets = saved(map_texts(texts.join(wanted, texts["doc_id"] == wanted["id"], "left_semi"),
                            lambda rows: [[elements.tobytes() for elements in shingle_sets(rows, words)]],
-                           "elements binary").withColumnRenamed("doc_id", "id"), "shingle-sets")
+                           "elements binary", step_bytes=HASHED_BYTES).withColumnRenamed("doc_id", "id"), "shingle-sets")
 
     tests = buckets.where("id != host").select("host", "id").distinct()
     links = saved(confirm(tests, tests.select("host", F.col("host").alias("id")).distinct(), sets, percent), "links")
