@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx, shares
+from store_fixture import make_store
 from tillroll.sources.store import load_store
 
 
@@ -37,17 +38,13 @@ def test_approx_top_tracks_guarantees(store):
         assert abs(estimate - exact[track]) <= 0.001 * total
 
 
-def test_misra_gries_error_bound_with_few_counters(spark):
-    # Many distinct ids and a few heavy ones; two counters force reductions.
+def test_few_counters_still_find_heavy_tracks(spark):
+    # Many distinct tracks and two heavy ones, far more than the sketch can hold.
     ids = [1] * 500 + [2] * 300 + list(range(100, 400))
-    df = spark.createDataFrame([(i,) for i in ids], "track_id BIGINT").repartition(4)
-    summary = df.mapInPandas(approx._misra_gries(2), approx._SUMMARY_SCHEMA)
-    merged = {r[0]: r[1] for r in summary.groupBy("track_id").agg(F.sum("n")).collect()}
-    assert merged.pop(None) == len(ids)
-    exact = {1: 500, 2: 300}
-    for track, n in merged.items():
-        assert n <= exact.get(track, 1)
-    assert merged.get(1, 0) >= 500 - len(ids) / 3
+    store = make_store(spark, line=[(i, i, track, 1) for i, track in enumerate(ids)])
+    got = {r[0]: r[1] for r in approx.approx_top_tracks(store, min_share=0.1, counters=64).collect()}
+    assert set(got) == {1, 2}
+    assert all(abs(got[track] - n) <= len(ids) / 32 for track, n in ((1, 500), (2, 300)))
 
 
 def test_price_percentiles_rank_within_one_percent(store):

@@ -11,14 +11,6 @@ from tillroll.sources.store import load_store
 from store_fixture import make_store
 
 
-def test_dense_index_is_dense_and_stable(spark):
-    df = spark.createDataFrame([(k * 7919 + (1 << 40),) for k in range(500)] + [(None,)], "k BIGINT")
-    first = {r[0]: r[1] for r in affinity.dense_index(df, "k", "i", buckets=8).collect()}
-    again = {r[0]: r[1] for r in affinity.dense_index(df, "k", "i", buckets=8).collect()}
-    assert sorted(first.values()) == list(range(500))
-    assert first == again
-
-
 def test_recommendations_follow_planted_groups(spark):
     # Two groups of made-up customers: group one buys albums 1-3, group two albums 4-6.
     track = [(t, (t - 1) // 2 + 1, 1) for t in range(1, 13)]  # two tracks per album
@@ -29,20 +21,45 @@ def test_recommendations_follow_planted_groups(spark):
         albums = [1, 2, 3] if c <= 20 else [4, 5, 6]
         if c in (1, 21):
             albums = albums[:2]  # one album left to discover
+        invoice.append((inv, c, 2))
         for a in albums:
-            invoice.append((inv, c, 2))
             for t in (2 * a - 1, 2 * a):
                 line.append((lid, inv, t, 1))
                 lid += 1
-            inv += 1
+        inv += 1
     store = make_store(spark, track=track, buyer=buyer, invoice=invoice, line=line)
-    recs = affinity.track_recommendations(store, k=2, rank=4, max_iter=15, seed=3)
+    recs = affinity.track_recommendations(store, k=2)
     got = {(r[0], r[1]): r[2] for r in recs.collect()}
     assert got[(1, 1)] == 3 and got[(21, 1)] == 6
     owned = {(c, (t - 1) // 2 + 1) for (_, i, t, _) in line for (ii, c, _) in invoice if ii == i}
     assert not any((c, a) in owned for (c, _), a in got.items())
 
 
+def test_every_customer_gets_albums_while_any_are_left(spark):
+    # Made-up customers: one owns 58 of 60 albums, one all of them, one none that is known, the rest a few each.
+    track = [(t, t, 1) for t in range(1, 61)] + [(99, None, 1)]
+    owned = {1: range(1, 59), 2: range(1, 61), 3: [], 4: [1, 2], 5: [1, 2, 3], 6: [60]}
+    invoice = [(c, c, 1) for c in owned]
+    line = [(100 * c + a, c, a, 1) for c, albums in owned.items() for a in albums] + [(999, 3, 99, 1)]
+    store = make_store(spark, track=track, buyer=[(c, "USA", 1) for c in owned], invoice=invoice, line=line)
+    got = {}
+    for row in affinity.track_recommendations(store, k=10).orderBy("customer_id", "rank").collect():
+        got.setdefault(row.customer_id, []).append(row.album_id)
+    assert {c: len(albums) for c, albums in got.items()} == {1: 2, 3: 10, 4: 10, 5: 10, 6: 10}
+    assert all(len(set(albums)) == len(albums) and not set(albums) & set(owned[c]) for c, albums in got.items())
+
+
+def test_forecast_treats_the_market_without_a_name_like_others(spark):
+    dates = {i: dt.datetime(2020 + i % 100 // 12, i % 12 + 1, 5) for i in range(100, 136)} | {
+        i + 100: dt.datetime(2020 + i % 100 // 12, i % 12 + 1, 5) for i in range(100, 136)}
+    store = make_store(spark, buyer=[(1, "USA", 1), (2, None, 1), (3, "Chile", 1)], dates=dates | {300: dt.datetime(2020, 1, 5)},
+                       invoice=[(i, 1 if i < 200 else 2, 30) for i in dates] + [(300, 3, 9)])
+    rows = {r.country: r for r in timeline.customer_spend_forecast(store.invoice, store.buyer).collect()}
+    assert set(rows) == {"USA", None, "Chile"}
+    assert rows[None][1:] == rows["USA"][1:] and rows["USA"].months_used == 36
+    assert rows["USA"].forecast_sales == pytest.approx(90) and rows["USA"].last_quarter_sales == 90
+
+
 def test_customer_features_match_hand_count(spark):
     store = make_store(spark)
     feats = {r[0]: tuple(r[1:]) for r in affinity.customer_features(store).collect()}

@@ -2,20 +2,18 @@
 
 * Distinct buyers per market: HyperLogLog sketches (``hll_sketch_agg``),
   built per task and merged, so only fixed-size sketches are shuffled.
-* Heavy-hitter tracks: a Misra-Gries summary of ``counters`` counters per
-  partition (an Arrow-batched pandas step), merged by summing. Each estimate
-  undercounts by at most N / (counters + 1), N being the lines summarised.
+* Heavy-hitter tracks: Spark's frequent-items sketch (``approx_top_k``), one per
+  task, merged.
 * Price percentiles per genre: ``percentile_approx`` with a rank error of
   1 / accuracy, whose partial buffers are merged across tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.columns import as_double
 from tillroll.sources.store import Store
@@ -28,7 +26,7 @@ def buyer_sketches(invoice: DataFrame, buyer: DataFrame, lg_config_k: int = 14)
     invoices) merge with ``hll_union_agg``; ``lg_config_k`` 14 gives a
     relative standard error of about 0.8%.
     """
-    sold = invoice.select("customer_id").join(buyer.select("customer_id", "country"), "customer_id")
+    sold = invoice.select("customer_id").distinct().join(buyer.select("customer_id", "country"), "customer_id")
     return sold.groupBy("country").agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
 
 
@@ -39,57 +37,15 @@ def approx_buyers_per_market(invoice: DataFrame, buyer: DataFrame,
             .select("country", F.hll_sketch_estimate("sketch").cast("bigint").alias("buyers")))
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("track_id", T.LongType(), True),
-    T.StructField("n", T.LongType(), False),
-])
-
-
-def _misra_gries(counters: int):
-    """A mapInPandas step: one partition's track ids -> at most ``counters`` rows.
-
-    Counts are merged batch by batch; whenever more than ``counters`` ids
-    are held, the (counters+1)-th largest count is subtracted from all and
-    ids at zero or below are dropped. The partition's line total is emitted
-    as one extra row with a NULL track id.
-    """
-    def summarise(batches):
-        held = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            ids = batch["track_id"].to_numpy()
-            total += len(ids)
-            if len(ids) == 0:
-                continue
-            values, counts = np.unique(ids, return_counts=True)
-            held = held.add(pd.Series(counts, index=values), fill_value=0).astype("int64")
-            if len(held) > counters:
-                cut = int(np.partition(held.to_numpy(), -(counters + 1))[-(counters + 1)])
-                held = held - cut
-                held = held[held > 0]
-        out = pd.DataFrame({"track_id": held.index.astype("int64"), "n": held.to_numpy()})
-        yield pd.concat([out, pd.DataFrame({"track_id": [None], "n": [total]})],
-                        ignore_index=True).astype({"track_id": "Int64", "n": "int64"})
-    return summarise
-
-
-def approx_top_tracks(store: Store, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_top_tracks(store: Store, min_share: float = 0.01, counters: int = 10000) -> DataFrame:
     """Tracks whose estimated share of (unique, non-NULL-track) lines is >= ``min_share``.
 
-    With 2,000 counters an estimate is at most 0.05% of N below the true
-    count and never above it.
+    A sketch of ``counters`` items per task finds them; sketches are merged.
     """
-    ids = store.unique_lines().filter(F.col("track_id").isNotNull()).select("track_id")
-    summaries = ids.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    # The line total is the one merged row with a NULL id. Marking it with an
-    # aggregate output (not the grouping key) stops the optimizer from pushing
-    # the split below the merge, so the query and its total subquery read one
-    # merged summary and its exchange is shared.
-    merged = summaries.groupBy("track_id").agg(
-        F.sum("n").alias("n"), F.max(F.col("track_id").isNull()).alias("_is_total"))
-    total = merged.filter(F.col("_is_total")).select("n").scalar()
-    return (merged.filter(~F.col("_is_total") & (F.col("n") >= F.lit(min_share) * total))
-            .select("track_id", F.col("n").cast("bigint").alias("lines_estimate")))
+    found = store.unique_lines().filter(F.col("track_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(track_id, {math.ceil(1 / min_share)}, {counters})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.explode("top").alias("t")).filter(F.col("t.count") >= F.col("n") * min_share)
+            .select(F.col("t.item").alias("track_id"), F.col("t.count").cast("bigint").alias("lines_estimate")))
 
 
 def approx_price_percentiles_by_genre(store: Store, accuracy: int = 10000) -> DataFrame:

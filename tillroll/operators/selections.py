@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_double, money, ratio
+from tillroll.sources.store import unique_lines
 
 # SQL stating classifying invoices as large or small at 10.00.
 CASE_WHEN_SQL = """
@@ -51,8 +52,11 @@ def billed_to(invoice: DataFrame, markets: list[str]) -> DataFrame:
 
 
 def multi_unit_paid_lines(lines: DataFrame) -> DataFrame:
-    """Lines with unit_price > 0 and quantity > 1 (NULL in either fails)."""
-    return (lines.filter((F.col("unit_price") > 0) & (F.col("quantity") > 1))
+    """Lines with unit_price > 0 and quantity > 1 (NULL in either fails), each once.
+
+    Copies of a line are equal, so they are removed after the filter.
+    """
+    return (unique_lines(lines.filter((F.col("unit_price") > 0) & (F.col("quantity") > 1)))
             .select("invoice_line_id", as_double("unit_price").alias("unit_price"), "quantity"))
 
 

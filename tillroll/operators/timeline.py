@@ -158,16 +158,16 @@ def monthly_market_sales(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
             .groupBy("country", "month").agg(F.sum("sales").alias("sales")))
 
 
-def customer_spend_forecast(invoice: DataFrame, buyer: DataFrame, history_months: int = 24,
+def customer_spend_forecast(invoice: DataFrame, buyer: DataFrame, history_months: int | None = None,
                             holdout_quarters: int = 0) -> DataFrame:
     """Next-quarter header sales per market from a linear trend of monthly sales.
 
-    For each market (stored country, NULL as one group) the last
-    ``history_months`` months before the cut-off are fitted by least squares
-    (``regr_slope`` / ``regr_intercept``, one aggregate per market); the
-    forecast is the fitted line summed over the three following months,
-    never below zero. Months without sales count as zero, so the month grid
-    per market is generated from the market's first and last month.
+    For each market (stored country, NULL as one group) a line is fitted by
+    least squares to all months from its first sale to the cut-off, or to the
+    last ``history_months`` of them. The forecast is the line summed over the
+    three following months, never below zero. Months without sales count as
+    zero; they add nothing to the sums over sales, and the sums over months
+    follow from their number, so one aggregate per market is enough.
 
     With ``holdout_quarters`` > 0 the last quarters are held out: the cut-off
     moves back and ``actual_sales`` reports what happened in the forecast
@@ -175,33 +175,25 @@ def customer_spend_forecast(invoice: DataFrame, buyer: DataFrame, history_months
     """
     monthly = monthly_market_sales(invoice, buyer).withColumn("sales", as_double("sales"))
     last_month = invoice.agg(F.max(F.trunc("invoice_date", "month"))).scalar()
-    cutoff = F.add_months(last_month, -3 * holdout_quarters)
-    first = F.add_months(cutoff, -(history_months - 1))
-    spans = (monthly.filter((F.col("month") >= first) & (F.col("month") <= cutoff))
-             .groupBy("country").agg(F.min("month").alias("m0")))
-    grid = spans.select("country", "m0", F.explode(F.sequence(
-        F.col("m0"), cutoff, F.expr("interval 1 month"))).alias("month"))
-    series = (grid.join(monthly, ["country", "month"], "left")
-              .select("country", "month",
-                      F.months_between("month", cutoff).cast("double").alias("t"),
-                      F.coalesce(F.col("sales"), F.lit(0.0)).alias("sales")))
-    fitted = series.groupBy("country").agg(
-        F.regr_slope("sales", "t").alias("slope"),
-        F.regr_intercept("sales", "t").alias("intercept"),
-        F.avg("sales").alias("mean_month"),
-        F.count(F.lit(1)).alias("months_used"),
-        F.sum(F.when(F.col("t") > -3, F.col("sales"))).alias("last_quarter_sales"))
-    # Sum of the line at t = 1, 2, 3: 3 * intercept + 6 * slope. With one month
-    # of history the slope is undefined and the level is carried forward.
-    line = F.coalesce(3 * F.col("intercept") + 6 * F.col("slope"), 3 * F.col("mean_month"))
-    forecast = fitted.select(
-        "country", F.add_months(cutoff, 1).alias("quarter_start"),
-        F.col("months_used").cast("int"), "last_quarter_sales",
-        F.greatest(line, F.lit(0.0)).alias("forecast_sales"))
-    if holdout_quarters <= 0:
-        return forecast.withColumn("actual_sales", F.lit(None).cast("double"))
-    quarter_end = F.add_months(cutoff, 3)
-    actual = (monthly.filter((F.col("month") > cutoff) & (F.col("month") <= quarter_end))
-              .groupBy("country").agg(F.sum("sales").alias("actual_sales")))
-    return (forecast.join(actual, "country", "left")
-            .withColumn("actual_sales", F.coalesce(F.col("actual_sales"), F.lit(0.0))))
+    t = F.round(F.months_between("month", F.add_months(last_month, -3 * holdout_quarters)))
+    timed = monthly.withColumn("t", t)
+    past = F.col("t") <= 0
+    if history_months:
+        timed = timed.filter(F.col("t") > -history_months)
+    sums = timed.groupBy("country").agg(
+        (1 - F.min(F.when(past, F.col("t")))).alias("n"),
+        F.coalesce(F.sum(F.when(past, F.col("sales"))), F.lit(0.0)).alias("y"),
+        F.coalesce(F.sum(F.when(past, F.col("sales") * F.col("t"))), F.lit(0.0)).alias("ty"),
+        F.coalesce(F.sum(F.when(past & (F.col("t") > -3), F.col("sales"))), F.lit(0.0)).alias("last_quarter_sales"),
+        F.coalesce(F.sum(F.when((F.col("t") > 0) & (F.col("t") <= 3), F.col("sales"))), F.lit(0.0)).alias("actual_sales"))
+    # Over t = 1-n .. 0: the sum of t is -n(n-1)/2, of its square (n-1)n(2n-1)/6.
+    n, sum_t = F.col("n"), -F.col("n") * (F.col("n") - 1) / 2
+    sum_tt = (n - 1) * n * (2 * n - 1) / 6
+    spread = n * sum_tt - sum_t * sum_t
+    slope = F.when(spread > 0, (n * F.col("ty") - sum_t * F.col("y")) / spread).otherwise(0.0)
+    line = 3 * (F.col("y") - slope * sum_t) / n + 6 * slope  # the line at t = 1, 2 and 3
+    actual = F.col("actual_sales") if holdout_quarters > 0 else F.lit(None).cast("double")
+    return sums.filter(n.isNotNull()).select(
+        "country", F.add_months(last_month, 1 - 3 * holdout_quarters).alias("quarter_start"),
+        n.cast("int").alias("months_used"), "last_quarter_sales",
+        F.greatest(line, F.lit(0.0)).alias("forecast_sales"), actual.alias("actual_sales"))

@@ -26,7 +26,7 @@ from tillroll.operators import (
 from tillroll.plans import reports
 from tillroll.session import fresh_location, stable_location
 from tillroll.sources import catalog
-from tillroll.sources.store import load_store, load_store_tables as _load_store_tables, \
+from tillroll.sources.store import load_store, store_state, load_store_tables as _load_store_tables, \
     register_store
 
 
@@ -154,8 +154,8 @@ def list_tables(spark: SparkSession, root: str) -> DataFrame:
 # Runs that write tables.
 
 def store_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write the four analyses and six reports; a rerun resumes from the log."""
-    out = stable_location(spark, "store_report_run", root)
+    """Write the four analyses and six reports; a rerun on the same input resumes from the log."""
+    out = stable_location(spark, "store_report_run", root, store_state(spark, root))
     return reports.store_report_run(spark, root, out)
 
 
@@ -283,7 +283,7 @@ def lookup_by_label(spark: SparkSession, root: str) -> DataFrame:
 
 def predicate_and(spark: SparkSession, root: str) -> DataFrame:
     """Unique lines with a positive price and a quantity above one."""
-    return selections.multi_unit_paid_lines(load_store(spark, root).unique_lines())
+    return selections.multi_unit_paid_lines(load_store(spark, root).invoice_line)
 
 
 def sort_pinned_last(spark: SparkSession, root: str) -> DataFrame:

@@ -56,16 +56,6 @@ def project_alias(spark: SparkSession, root: str) -> DataFrame:
                           as_double("total").alias("amount"))
 
 
-# SQL stating every line column of one market's lines.
-PROJECT_STAR_SQL = f"""
-SELECT DISTINCT il.*
-FROM invoice_line il
-JOIN invoice i ON il.invoice_id = i.invoice_id
-JOIN buyer c ON i.customer_id = c.customer_id
-WHERE c.country = '{MARKET}'
-"""
-
-
 def project_star(spark: SparkSession, root: str) -> DataFrame:
     """Every column of the lines sold to customers in the USA, each line once."""
     store = load_store(spark, root)
@@ -181,16 +171,6 @@ def join_aggregated(spark: SparkSession, root: str) -> DataFrame:
                     as_double("total").alias("total_sales")))
 
 
-# SQL stating one market's lines counted per genre and in total, from one named relation.
-CTE_REUSE_SQL = f"""
-WITH market_lines AS ({PROJECT_STAR_SQL})
-SELECT g.name AS genre, CAST(count(*) AS BIGINT) AS tracks_sold,
-       CAST((SELECT count(*) FROM market_lines) AS BIGINT) AS market_lines
-FROM market_lines m JOIN track t ON m.track_id = t.track_id JOIN genre g ON t.genre_id = g.genre_id
-GROUP BY g.name
-"""
-
-
 def cte_reuse(spark: SparkSession, root: str) -> DataFrame:
     """Lines sold per genre name in the USA beside all USA lines, from one named relation.
 

@@ -97,6 +97,11 @@ def _signature(spark: SparkSession, path: str) -> tuple | None:
             summary.getFileCount(), status.getModificationTime())
 
 
+def store_state(spark: SparkSession, root: str) -> str:
+    """Paths, sizes and modification times of the six tables' files: another value once any table changes."""
+    return repr([_signature(spark, table_path(root, name)) for name in STORE_TABLES])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one store table from ``<root>/<name>.parquet`` and check its schema.
 

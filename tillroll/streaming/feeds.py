@@ -59,20 +59,23 @@ def _epoch():
     return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
-def feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of ``table`` under ``folder``.
 
     A table stored as a folder (``<table>.parquet/`` or ``<table>/``) is
     streamed file by file from that folder. Otherwise the table's files lie
     in ``folder`` itself, named ``<table>.parquet`` or ``<table>-<part>.parquet``
-    as deliveries arrive, and are picked out by name.
+    as deliveries arrive, and are picked out by name. A batch takes all files
+    that have arrived, or ``files_per_batch`` at most.
     """
     schema = STORE_SCHEMAS[table]
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     for candidate in (f"{folder}/{table}.parquet", f"{folder}/{table}"):
         if is_folder(spark, candidate):
             return reader.parquet(candidate)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", f"{table}{{,-*}}.parquet").parquet(folder)
 
 
 def _instant(ntz):
@@ -121,7 +124,7 @@ def run_to_end(query_df: DataFrame, log: CommitLog, mode: str, checkpoint: str)
     handle.awaitTermination()
 
 
-def merge_lines(spark: SparkSession, feed_folder: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def merge_lines(spark: SparkSession, feed_folder: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert the line feed into a table keyed by invoice_line_id; return the table.
 
     Each batch is reduced to one row per id, ids already in the committed
@@ -150,7 +153,7 @@ def merge_lines(spark: SparkSession, feed_folder: str, out: str, files_per_batch
 
 
 def genre_counts(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Running distinct lines per genre name; returns the current counts."""
     track = read_table(spark, catalog_root, "track")
     genre = read_table(spark, catalog_root, "genre")
@@ -169,7 +172,7 @@ def genre_counts(spark: SparkSession, feed_folder: str, catalog_root: str, out:
 
 
 def bundle_classification(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Each invoice's whole-album flag, updated as its lines arrive; returns current flags.
 
     State per invoice is the count test of classify_baskets: distinct tracks,
@@ -206,7 +209,7 @@ def _hourly(spark: SparkSession, feed_folder: str, lateness: str, files_per_batc
 
 
 def hourly_country_revenue(spark: SparkSession, feed_folder: str, out: str,
-                           lateness: str = "120 days", files_per_batch: int = 1) -> DataFrame:
+                           lateness: str = "120 days", files_per_batch: int | None = None) -> DataFrame:
     """Header sales per (hour, billing market) with late rows allowed; current table.
 
     Two sinks share the windowed aggregate. In append mode, Spark's file sink
@@ -235,7 +238,7 @@ def finalized_windows(spark: SparkSession, out: str) -> DataFrame:
 
 
 def daily_rep_sales(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Header sales per (day, representative) of existing customers; current table."""
     reps = (read_table(spark, catalog_root, "buyer").select("customer_id", "support_rep_id")
             .filter(F.col("support_rep_id").isNotNull()))
