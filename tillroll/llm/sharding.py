@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tillroll.llm.storage import saved
+
 #: Bytes that a range should hold, and how many ranges there may be: the splitters are held by every task.
 RANGE_BYTES, MOST_RANGES = 64 << 20, 1 << 16
 #: Draws from the keys for each range.
@@ -53,11 +55,11 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", t
     is the text's UTF-8 bytes plus one.
     """
     key, text = docs[id_column], docs[text_column]
-    records = docs.select(
+    records = saved(docs.select(
         key.alias("doc_id"), F.coalesce(key.cast("long"), F.lit(-(1 << 63))).alias("key"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64(text, F.monotonically_increasing_id()).alias("tie")).checkpoint()
+        F.xxhash64(text, F.monotonically_increasing_id()).alias("tie")), "shard-keys")
     total = records.agg(F.sum("size")).first()[0] or 0
     ranges = min(MOST_RANGES, max(32 * shards, total // RANGE_BYTES))
     chance = F.least(F.lit(1.0), F.col("size") * (ranges * DRAWS_PER_RANGE / max(total, 1)))
