@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Text bytes handled at a time within a task; a longer text is handled alone.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 
 def steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,7 @@ from tillroll.llm.suffix_columns import repeated_windows
 
 LENGTH, ANCHOR = 400, 128
 #: Bytes hashed at a time, and contexts sorted at a time.
-PIECE_BYTES, CONTEXTS = 2 << 20, 4096
+PIECE_BYTES, CONTEXTS = 1 << 20, 4096
 
 #: Columns that name a text: two independent checksums.
 KEY = ["key1", "key2"]

@@ -15,7 +15,7 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _VALUES = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(count: int, base: int) -> np.ndarray:
     """1, base, base**2 and so on, wrapping at 2**64."""
     powers = np.ones(count, dtype=np.uint64)
@@ -29,7 +29,7 @@ def _powers(count: int, base: int) -> np.ndarray:
 
 def _table(count: int, base: int) -> np.ndarray:
     """Powers for at least ``count``; the lengths asked for are few, so tables are found again."""
-    return _powers(1 << max(20, int(count).bit_length()), base)
+    return _powers(1 << max(21, int(count).bit_length()), base)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

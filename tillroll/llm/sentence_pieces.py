@@ -24,7 +24,7 @@ from tillroll.llm.arrow import map_texts
 
 MARK = "▁"
 #: Distinct words a worker remembers before it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 350_000
 _MARKED_WORD = re.compile(" +[^ ]*")
 
 
