@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tillroll.llm import repeated_passages
 from tillroll.llm.suffix_columns import repeated_windows
@@ -34,8 +35,10 @@ def search(texts):
         yield len(text), int(gone.sum()), int((np.diff(gone, prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()
 
 
-def test_report_matches_a_search_for_every_string(spark, monkeypatch):
+@pytest.mark.parametrize("contexts", [1, 3, 4096])
+def test_report_matches_a_search_for_every_string(spark, monkeypatch, contexts):
     monkeypatch.setattr(repeated_passages, "PIECE_BYTES", 1500)
+    monkeypatch.setattr(repeated_passages, "CONTEXTS", contexts)
     draw = random.Random(8)
 
     def prose(size):

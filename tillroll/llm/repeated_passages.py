@@ -11,7 +11,10 @@ the search runs anchor by anchor:
    runs (at the ends of a shared passage, or around an edit), these may still
    share some of their strings.
 3. The bytes around such anchors are fetched, and their suffixes sorted column
-   by column with their common prefixes, which shows each shared string.
+   by column with their common prefixes, which shows each shared string. Where
+   an anchor has more than ``CONTEXTS`` different runs, as in a common notice
+   between texts of all kinds, its strings are counted by checksum instead, so
+   that the work spreads over all tasks.
 
 Rows with equal texts are separate documents, so all of a text of ``LENGTH``
 bytes or more goes if it occurs twice. Null and empty texts stay as they are
@@ -37,15 +40,15 @@ from tillroll.llm.storage import saved
 from tillroll.llm.suffix_columns import repeated_windows
 
 LENGTH, ANCHOR = 400, 128
-#: Bytes hashed at a time, and contexts sorted at a time.
+#: Bytes hashed at a time, and contexts of an anchor sorted together at most.
 PIECE_BYTES, CONTEXTS = 1 << 20, 4096
 
 #: Columns that name a text: two independent checksums.
 KEY = ["key1", "key2"]
 #: Bytes of a string that lie outside its anchor, and so the reach of a context on either side.
 SIDE = LENGTH - ANCHOR
-_CONTEXT = ("anchor long, key1 long, key2 long, at long, first long, last long, open boolean, n_left long, n_right long, "
-            "context binary")
+_CONTEXT = ("anchor long, key1 long, key2 long, at long, first long, last long, open boolean, many boolean, "
+            "n_left long, n_right long, context binary")
 _SHARED = "key1 long, key2 long, first long, last long"
 _RUN = "anchor long, run long, key1 long, key2 long, at long, first long, last long, copies long"
 
@@ -144,7 +147,7 @@ def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     left, right = text[max(at - SIDE, 0):at], text[behind:behind + SIDE]
                     context = bytes(SIDE - len(left)) + left + right + bytes(SIDE - len(right))
                     for column, value in zip(columns, (place["anchor"], key1, key2, at, place["first"], place["last"],
-                                                       place["open"], len(left), len(right), context)):
+                                                       place["open"], place["many"], len(left), len(right), context)):
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -196,23 +199,40 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"key1": F.xxhash64("doc_id", "text"), "key2": F.xxhash64("text", F.lit(1), "doc_id")})
 
 
+def compare_strings(contexts: DataFrame) -> DataFrame:
+    """What ``compare_contexts`` finds, string by string: no group of contexts has to fit into one task."""
+    offset = F.col("start") - F.col("at") + SIDE  # of a string's first byte in the context
+    strings = contexts.select("*", F.explode(F.sequence("first", "last")).alias("start")).select(
+        *KEY, "anchor", "at", "start", "open", offset.alias("offset"),
+        F.xxhash64(F.substring("context", offset + 1, F.lit(SIDE))).alias("string"))
+    same = ["anchor", "offset", "string"]
+    shared = strings.where("open").join(strings.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1"), same, "left_semi")
+    place = Window.partitionBy(*KEY, "at").orderBy("start")
+    return shared.withColumn("run", F.col("start") - F.row_number().over(place)).groupBy(*KEY, "at", "run").agg(
+        F.min("start").alias("first"), F.max("start").alias("last")).select(*KEY, "first", "last")
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Runs of repeated strings of ``docs`` (with ``KEY`` and ``text`` as bytes), gathered by text."""
-    places = docs.select(*KEY, "text").mapInArrow(find_runs, _RUN)
-    anchor = Window.partitionBy("anchor")
-    neighbours = anchor.orderBy("run")
-    same = [F.coalesce(side("run").over(neighbours) == F.col("run"), F.lit(False)) for side in (F.lag, F.lead)]
-    compared = places.select(
-        "*", (F.min("run").over(anchor) < F.max("run").over(anchor)).alias("several"), same[0].alias("later"),
-        ((F.col("copies") != 1) | same[0] | same[1]).alias("repeated"))
-    compared = saved(compared.where("repeated OR several"), "repeated-runs")
-
-    listed = compared.where("several AND copies > 0 AND NOT later").groupBy(*KEY).agg(F.collect_list(
-        F.struct("anchor", "at", "first", "last", (~F.col("repeated")).alias("open"))).alias("anchors"))
-    contexts = docs.select(*KEY, "text").join(listed, KEY).mapInArrow(cut_contexts, _CONTEXT)
-    shared = in_blocks(contexts, ["anchor"]).mapInArrow(compare_contexts, _SHARED)
-    found = compared.where("repeated").select(*KEY, "first", "last").union(shared)
-    return found.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    places = saved(docs.select(*KEY, "text").mapInArrow(find_runs, _RUN), "runs")
+    heads = places.where("copies > 0")
+    met_again = heads.groupBy("anchor").agg(F.count("*").alias("n"), F.max("copies").alias("copies")).where("n > 1 OR copies > 1")
+    heads = saved(heads.join(met_again, "anchor", "left_semi"), "runs-of-repeated-anchors")
+
+    distinct = saved(heads.groupBy("anchor", "run").agg(
+        ((F.count("*") > 1) | (F.max("copies") > 1)).alias("repeated"),
+        F.min(F.struct(*KEY, "at", "first", "last")).alias("head")), "distinct-runs")
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    listed = distinct.join(several, "anchor").groupBy("head.key1", "head.key2").agg(F.collect_list(F.struct(
+        "anchor", "head.at", "head.first", "head.last", (~F.col("repeated")).alias("open"),
+        (F.col("n") > CONTEXTS).alias("many"))).alias("anchors"))
+    contexts = saved(docs.select(*KEY, "text").join(listed, KEY).mapInArrow(cut_contexts, _CONTEXT), "contexts")
+    shared = in_blocks(contexts.where("NOT many"), ["anchor"]).mapInArrow(compare_contexts, _SHARED)
+
+    equal = heads.join(distinct.where("repeated"), ["anchor", "run"], "left_semi")
+    found = places.where("copies = 0").select(*KEY, "first", "last").union(equal.select(*KEY, "first", "last")).union(
+        shared).union(compare_strings(contexts.where("many")))
+    return found.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("found"))
 
 
 def repeat_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
