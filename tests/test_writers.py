@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import reports
 from tillroll.sources.storage import CommitLog
-from tillroll.sources.store import load_store
+from tillroll.sources.schemas import STORE_SCHEMAS
+from tillroll.sources.store import load_store, load_store_tables
 
 
 def test_report_run_resumes_and_reruns_replace(spark, data_dir, scratch):
@@ -49,3 +51,13 @@ def test_sales_fact_and_quarantine(spark, data_dir, scratch):
     clean = spark.read.parquet(CommitLog(spark, out).location_of("clean_lines"))
     assert bad.count() + clean.count() == lines.count()
     assert bad.join(clean, "invoice_line_id").count() == 0
+
+
+def test_loading_checks_every_file(spark, scratch):
+    for name, schema in STORE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert {row.rows_read for row in load_store_tables(spark, scratch).collect()} == {0}
+    narrow = spark.createDataFrame([], STORE_SCHEMAS["genre"]).withColumn("genre_id", F.col("genre_id").cast("int"))
+    narrow.write.mode("append").parquet(f"{scratch}/genre.parquet")
+    with pytest.raises(Exception, match="genre|merge"):
+        load_store_tables(spark, scratch)

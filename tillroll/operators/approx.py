@@ -4,15 +4,14 @@
   built per task and merged, so only fixed-size sketches are shuffled.
 * Heavy-hitter tracks: Spark's frequent-items sketch (``approx_top_k``), one per
   task, merged.
-* Price percentiles per genre: ``percentile_approx`` with a rank error of
-  1 / accuracy, whose partial buffers are merged across tasks.
+* Price percentiles per genre: from counts per price, which are few.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_double
@@ -48,12 +47,20 @@ def approx_top_tracks(store: Store, min_share: float = 0.01, counters: int = 100
             .select(F.col("t.item").alias("track_id"), F.col("t.count").cast("bigint").alias("lines_estimate")))
 
 
-def approx_price_percentiles_by_genre(store: Store, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of charged price per genre name."""
+def approx_price_percentiles_by_genre(store: Store) -> DataFrame:
+    """Median and 90th percentile of charged price per genre name.
+
+    Lines are counted per track and price before they meet the catalogue; the
+    percentiles are the prices at which the running count reaches its share.
+    """
     genres = store.genre.select("genre_id", F.col("name").alias("genre"))
     named = store.track.select("track_id", "genre_id").join(genres, "genre_id")
-    lines = (store.unique_lines().filter(F.col("unit_price").isNotNull())
-             .select("track_id", as_double("unit_price").alias("price")))
-    q = F.percentile_approx("price", [0.5, 0.9], accuracy)
-    return (lines.join(named, "track_id").groupBy("genre").agg(q.alias("q"))
-            .select("genre", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+    prices = (store.unique_lines().filter(F.col("unit_price").isNotNull())
+              .groupBy("track_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+              .join(named, "track_id").groupBy("genre", "unit_price").agg(F.sum("n").alias("n")))
+    genre = Window.partitionBy("genre")
+    ranked = prices.select("genre", as_double("unit_price").alias("price"), F.sum("n").over(genre).alias("total"),
+                           F.sum("n").over(genre.orderBy("unit_price")).alias("reached"))
+    return ranked.groupBy("genre").agg(*(
+        F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("price"))).alias(f"p{percent}")
+        for percent in (50, 90)))

@@ -162,13 +162,13 @@ def store_report_run(spark: SparkSession, root: str) -> DataFrame:
 def sales_fact_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The wide per-line sales table, written once and read back."""
     return reports.write_sales_fact(spark, load_store(spark, root),
-                                    fresh_location(spark, "sales_fact_enriched"))
+                                    stable_location(spark, "sales_fact_enriched", root, store_state(spark, root)))
 
 
 def quarantine_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines pointing to no invoice or no known track, written beside the clean lines."""
     return reports.write_quarantine(spark, load_store(spark, root),
-                                    fresh_location(spark, "quarantine_orphan_lines"))
+                                    stable_location(spark, "quarantine_orphan_lines", root, store_state(spark, root)))
 
 
 # Data quality.

@@ -162,6 +162,8 @@ def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
     single aggregate over one scan of the key column.
     """
     store = load_store(spark, root)
+    for name in STORE_TABLES:  # merging reads the schema of every file, and fails where types differ
+        check_schema(name, spark.read.option("mergeSchema", "true").parquet(table_path(root, name)), STORE_SCHEMAS[name])
     register_store(store)
     parts = []
     for name, df in store.tables().items():
