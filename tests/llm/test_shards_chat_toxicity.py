@@ -56,3 +56,18 @@ def test_toxic_words_are_learned_from_labels(spark):
     assert 200 < len(held) < 400 and np.mean((held.predicted == 1) == (held.toxic == 1)) > 0.95
     nothing = toxicity.learn(docs, table.select("doc_id", "toxic").limit(0))
     assert nothing is None and toxicity.score_documents(docs, nothing).agg(F.max("score")).first()[0] == 0
+
+
+def test_few_short_insults_are_found():
+    draw = random.Random(8)
+    insults = ["loser", "idiot", "trash", "scum", "moron"]  # the texts around them are made up for the test
+
+    def text(toxic):
+        words = ["".join(draw.choices("abdegiklmnoprstuvz", k=draw.randrange(2, 8))) for _ in range(400)]
+        for _ in range(3 * toxic):
+            words[draw.randrange(400)] = draw.choice(insults)
+        return " ".join(words).encode()
+
+    model = toxicity.fit([text(True) for _ in range(300)], [text(False) for _ in range(900)])
+    found, flagged = (toxicity.score([text(toxic) for _ in range(300)], model) >= 0.7 for toxic in (True, False))
+    assert found.mean() > 0.88 and flagged.mean() < 0.05

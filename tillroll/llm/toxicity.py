@@ -1,12 +1,16 @@
 """Toxicity scores from how well two zstandard dictionaries compress a text.
 
-One dictionary is made of ordinary text; the other puts before it the words
+One dictionary is made of ordinary text; the other puts after it the words
 that mark toxic documents. Both compress a text's rarer words in windows. Where
 only the toxic dictionary finds matches, its output is shorter, and a few
 calibrated weights turn the largest differences of a document into a score
 between 0 and 1. Matches reach inside words, so unseen endings of a known stem
 count as well.
 
+A reference to a dictionary takes about as many bytes as a short word, so plain
+text would hide a short insult. Windows and dictionaries are therefore made of
+two-byte codes for neighbouring letters (``codes``), so a known word saves more.
+
 The dictionaries and weights are fitted on a bounded sample of labelled
 documents (``MOST_TOXIC``, ``MOST_ORDINARY``, ``LONGEST``); every text is then
 scored whole. Null and empty texts get the score of a text without any
@@ -19,6 +23,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import zstandard
@@ -35,7 +40,7 @@ COMMON_WORDS, DICTIONARY_WORDS = 3000, 6000
 FOLLOWERS, LEAST_FOLLOWERS = 0.008, 5
 #: and is in so many times more toxic than ordinary documents.
 TIMES_MORE = 10
-WINDOW_WORDS, LEVEL = 16, 12
+WINDOW_WORDS, LEVEL = 4, 12
 #: Ordinary documents weigh so many times what toxic ones do in the calibration, all taken together.
 CAUTION = 1.5
 
@@ -52,6 +57,13 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def codes(words: list[bytes]) -> bytes:
+    """Two bytes for each byte of the words, and for the space after each, mixed from it and the one before."""
+    text = np.frombuffer(b" ".join([b"", *words, b""]), dtype=np.uint8).astype("<u2")
+    mixed = (text[:-1] * 256 + text[1:]) * 40503  # wraps at 2**16
+    return (mixed ^ mixed >> 7).tobytes()
+
+
 @lru_cache(maxsize=4)
 def _compressor(dictionary: bytes):
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -66,7 +78,10 @@ def evidence(texts: Iterable[bytes], model: Model) -> np.ndarray:
     rows = []
     for text in texts:
         words = [word for word in dict.fromkeys(words_of(text)) if word not in model.common]
-        windows = [b" ".join(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+        coded = codes(words)
+        ends = [0, *accumulate(2 * len(word) + 2 for word in words)]
+        cuts = [*ends[:-1:WINDOW_WORDS], ends[-1]]
+        windows = [coded[first:end] for first, end in zip(cuts, cuts[1:])]
         gains = sorted((len(ordinary(window)) - len(toxic(window)) for window in windows), reverse=True)
         first, second, third = (gains + [0, 0, 0])[:3]
         rows.append((1.0, first, second, third, sum(gains) / np.sqrt(1 + len(gains)), np.log1p(len(gains))))
@@ -101,8 +116,8 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> Model | None:
     marks = [word for word, count in in_toxic.most_common()
              if len(followers[word]) >= least and count > rate * (in_ordinary[word] + 0.5)]
     frequent = [word for word, _ in in_ordinary.most_common(COMMON_WORDS + DICTIONARY_WORDS)]
-    filler = b" ".join(reversed(frequent[COMMON_WORDS:])) or b" ".join(frequent)
-    model = Model(frozenset(frequent[:COMMON_WORDS]) - set(marks), filler, b" ".join([*reversed(marks), filler]), ())
+    filler = codes(frequent[COMMON_WORDS:][::-1] or frequent)
+    model = Model(frozenset(frequent[:COMMON_WORDS]) - set(marks), filler, filler + codes(marks[::-1]), ())
     kept_back = [[text for i, text in enumerate(texts) if not i % 3 or len(texts) < 3] for texts in (toxic, ordinary)]
     features = evidence([text for texts in kept_back for text in texts], model)
     return Model(model.common, model.ordinary, model.toxic,
