@@ -71,3 +71,12 @@ def test_few_short_insults_are_found():
     model = toxicity.fit([text(True) for _ in range(300)], [text(False) for _ in range(900)])
     found, flagged = (toxicity.score([text(toxic) for _ in range(300)], model) >= 0.7 for toxic in (True, False))
     assert found.mean() > 0.88 and flagged.mean() < 0.05
+
+
+def test_repeated_documents_teach_once(spark, monkeypatch):
+    rows = [(0, "the same text")] * 50 + [(0, f"text {i}") for i in range(30)] + [(1, "another text")] * 50
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "MOST_TOXIC", 20)
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, ordinary: (toxic, ordinary))
+    toxic, ordinary = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert len(toxic) == len(set(toxic)) == 20 and ordinary == [b"another text"]

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import map_texts
+from tillroll.llm.storage import saved
 
 #: Labelled documents of each kind to learn from, and the characters the longest of them may have.
 MOST_TOXIC, MOST_ORDINARY, LONGEST = 2500, 6000, 20_000
@@ -140,7 +141,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
     """Fit a model on labelled documents that aren't held out.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null for unknown). A
-    hash of the id picks the documents, so any run picks the same ones.
+    hash of the id picks the documents, so any run picks the same ones. Equal
+    texts teach once, however many rows hold them.
     """
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
     short = F.length(docs["text"]) <= LONGEST
@@ -150,8 +152,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
         samples.append(chosen)
     chosen = samples[0].unionByName(samples[1])  # at most MOST_TOXIC + MOST_ORDINARY ids
     rows = docs.where(short).select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").toPandas()
-    return fit(*([bytes(text) for text in examples["text"][examples["toxic"] == toxic]] for toxic in (1, 0)))
+    texts = saved(rows.select("text", "toxic").distinct(), "toxicity-examples")  # an id may have any number of texts
+    toxic, ordinary = ([bytes(row.text) for row in texts.where(F.col("toxic") == kind)
+                        .orderBy(F.xxhash64("text"), "text").limit(most).collect()]
+                       for kind, most in ((1, MOST_TOXIC), (0, MOST_ORDINARY)))
+    return fit(toxic, ordinary)
 
 
 def score_documents(docs: DataFrame, model: Model | None, threshold: float = 0.7) -> DataFrame:
