@@ -61,3 +61,12 @@ def test_documents_match_a_plain_search(spark, monkeypatch):
             assert len(words(inside)) == row.n_hit
     assert decontamination.find_passages(docs.limit(0), benchmark).count() == 0
     assert decontamination.find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_copies_of_an_item_are_read_once(spark, monkeypatch):
+    read, phrases_of = [], decontamination.phrases_of
+    monkeypatch.setattr(decontamination, "phrases_of", lambda items: read.extend(items) or phrases_of(items))
+    benchmark = spark.createDataFrame([(1, "one two three")] * 100 + [(None, "four")] * 100, "item_id long, text string")
+    docs = spark.createDataFrame([(1, "zero one two three four")], "doc_id long, text string")
+    assert decontamination.find_passages(docs, benchmark).first().n_hit == 4
+    assert sorted(text for _, text in read) == [b"four", b"one two three"]

@@ -124,6 +124,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     ``benchmark`` has ``item_id`` and ``text``.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
+    items = items.distinct()  # copies would all fall into one block
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     rows = id_and_text(docs, id_column, text_column).withColumns(
