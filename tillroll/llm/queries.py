@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontamination, line_cleaning, near_duplicates, repeated_passages, sentence_pieces, sharding,
-                          token_counts, token_files, toxicity)
+from tillroll.llm import (decontamination, importance_resampling, line_cleaning, near_duplicates, repeated_lines,
+                          repeated_passages, sentence_pieces, sharding, token_counts, token_files, toxicity)
 from tillroll.session import fresh_location
 
 
@@ -69,3 +69,14 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages that occur more than once."""
     return repeated_passages.repeat_report(_table(spark, root, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the lines that three or more documents share."""
+    found = repeated_lines.drop_repeated_lines(_table(spark, root, "documents"), least_documents=3, least_length=20)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn with a preference for those that resemble the benchmark."""
+    return importance_resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=25)
