@@ -39,9 +39,10 @@ def test_filters_miss_no_repeat_and_suspect_few_others():
     assert filters.suspects(hashes[1100:]).mean() < 0.01
 
 
-@pytest.mark.parametrize("keys, partitions", [(repeated_lines.SLICE_KEYS, 3), (7, 5)])
-def test_lines_match_a_full_count(spark, monkeypatch, keys, partitions):
+@pytest.mark.parametrize("keys, partitions, frequent", [(repeated_lines.SLICE_KEYS, 3, 10_000), (7, 5, 20)])
+def test_lines_match_a_full_count(spark, monkeypatch, keys, partitions, frequent):
     monkeypatch.setattr(repeated_lines, "SLICE_KEYS", keys)
+    monkeypatch.setattr(repeated_lines, "FREQUENT_KEYS", frequent)
     draw = random.Random(keys)
     pool = ["Read our Terms of Use before you go", "  read our terms of use before you go\t", "exactly 20 characters",
             "exactly 20 character", "only nineteen chars", "ÄÖÜ are letters of their own", "äöü are letters of their own",

@@ -42,6 +42,8 @@ CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 SLICE_KEYS, FILTER_PLACES = 1 << 17, 1 << 21
 #: Places that a hash takes in a filter. With 16 places a key, one hash in 400 is suspected wrongly.
 PROBES = 4
+#: So many of the most frequent keys are looked up without moving their lines.
+FREQUENT_KEYS = 10_000
 
 #: Columns that name a document: two checksums of its id and text.
 OWNER = ["owner1", "owner2"]
@@ -146,10 +148,12 @@ def drop_repeated_lines(docs: DataFrame, least_documents: int = 3, least_length:
     suspects = saved(_suspected(saved(_find_lines(rows, least_length), "line-keys")), "suspected-lines")
 
     key = ["hash", "digest"]
-    repeated = suspects.groupBy(*key).agg(F.count("*").alias("documents"), F.max("doc_id").alias("last")).where(
-        F.col("documents") >= least_documents)
-    dropped = suspects.join(repeated, key).where(~F.col("doc_id").eqNullSafe(F.col("last"))).groupBy(*OWNER).agg(
-        F.collect_set("hash").alias("dropped"))
+    repeated = saved(suspects.groupBy(*key).agg(F.count("*").alias("documents"), F.max("doc_id").alias("last")).where(
+        F.col("documents") >= least_documents), "repeated-lines")
+    # There can be no more than FREQUENT_KEYS keys with so large a part of all rows.
+    frequent = F.broadcast(repeated.where(F.col("documents") * FREQUENT_KEYS >= suspects.count()))
+    found = suspects.join(frequent, key).union(suspects.join(frequent, key, "left_anti").join(repeated, key))
+    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("last"))).groupBy(*OWNER).agg(F.collect_set("hash").alias("dropped"))
     schema = result_schema(rows, "n_lines long, n_dropped long, kept string")
 
     def cut(text: bytes, dropped: list[int] | None) -> tuple[int, int, bytes]:
