@@ -7,14 +7,13 @@ full shingle sets in two rounds:
 
 1. every class of a bucket is compared with the bucket's smallest, which joins
    most of a group of copies without looking at its pairs;
-2. where a bucket still holds several components, a class is compared with
-   all of another component, if its sketch is likely to be near one of that
-   component's in the bucket.
+2. where a bucket still holds several components, their classes are compared
+   with each other if their sketches are likely to be near. Of the links found,
+   only those that join components are passed on, fewer than there are classes.
 
 A group may be of any size: comparisons are dealt out in blocks of bounded
-size. No two linked texts that share a bucket are left apart; with 32 bands of
-4 registers, a pair at a similarity of 0.8 misses all buckets once in ten
-million times.
+size. With 32 bands of 4 registers, a pair at a similarity of 0.8 misses all
+buckets once in ten million times; any other linked pair is joined.
 
 Texts without words are linked with nothing. Rows with the same id count as one
 document. A row without an id belongs to the component of its text and is never
@@ -40,8 +39,8 @@ from tillroll.llm.storage import saved
 BAND_REGISTERS = 4
 #: Text bytes hashed at a time.
 HASHED_BYTES = 1 << 20
-#: Classes compared with each other at a time.
-BLOCK = 2048
+#: Classes compared with each other at a time, and the bytes of their shingle sets (or one set, if that has more).
+BLOCK, BLOCK_BYTES = 2048, 16 << 20
 #: A sketch comparison may fall this far below the similarity asked for: more than four standard errors.
 MARGIN = 0.16
 
@@ -83,84 +82,102 @@ def in_blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def confirm(tests: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between each test's ``id`` and a member of its ``host``.
+def near(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets, in ascending order, have ``percent`` in 100 of all their shingles in common."""
+    if len(left) > len(right):
+        left, right = right, left
+    if 100 * len(left) < percent * len(right):
+        return False
+    places = np.minimum(np.searchsorted(right, left), len(right) - 1)
+    common = int(np.count_nonzero(right[places] == left))
+    return 100 * common >= percent * (len(left) + len(right) - common)
 
-    ``tests`` and ``members`` have ``host`` and ``id``. A test yields one link
-    for each block of members that holds any.
-    """
-    sizes = (tests.groupBy("host").agg(F.count("*").alias("tests"))
-             .join(members.groupBy("host").agg(F.count("*").alias("members")), "host"))
-    blocks = sizes.select("host", *(F.ceil(F.col(side) / BLOCK).alias(side) for side in ("tests", "members")))
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Rows in one of their side's blocks, once for each block of the other side."""
-        at = {own: F.pmod(F.xxhash64("id"), F.col(own)), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
-        placed = rows.join(blocks, "host").withColumn("at", at[other]).withColumn("of", at[own])
-        return placed.select("host", (F.col("of") if own == "tests" else F.col("at")).cast("long").alias("test_block"),
-                             (F.col("at") if own == "tests" else F.col("of")).cast("long").alias("member_block"),
-                             "id", F.lit(own == "members").alias("member"))
+def _set(elements: bytes) -> np.ndarray:
+    return np.frombuffer(elements, dtype=np.uint64)
+
 
-    rows = dealt(tests, "tests", "members").union(dealt(members, "members", "tests")).join(sets, "id")
-    keys = ["host", "test_block", "member_block"]
+def links_to_hosts(tests: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between each test's ``id`` and its ``host``.
+
+    ``tests`` also has ``part``: the tests of one host may be in many parts,
+    each with a copy of the host's set.
+    """
+    keys = ["host", "part"]
+    hosts = tests.select(*keys, F.col("host").alias("id"), F.lit(0).alias("is_test")).distinct()
+    rows = hosts.union(tests.select(*keys, "id", F.lit(1).alias("is_test"))).join(sets, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, keys):
-            ids = table.column("id").to_numpy()
-            member = table.column("member").to_numpy()
-            found = [np.frombuffer(elements, dtype=np.uint64) for elements in table.column("elements").to_pylist()]
-            hosts = np.flatnonzero(member)
-            if not len(hosts) or len(hosts) == len(ids):
-                continue
-            sizes = np.array([len(found[i]) for i in hosts])
-            elements, owners = np.concatenate([found[i] for i in hosts]), np.repeat(np.arange(len(hosts)), sizes)
-            order = np.argsort(elements)
-            elements, owners = elements[order], owners[order]
-            links = []
-            for i in np.flatnonzero(~member):
-                low = np.searchsorted(elements, found[i], "left")
-                counts = np.searchsorted(elements, found[i], "right") - low
-                places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
-                common = np.bincount(owners[places], minlength=len(hosts))
-                near = 100 * common >= percent * (sizes + len(found[i]) - common)
-                near &= ids[hosts] != ids[i]
-                if near.any():
-                    links.append((int(ids[i]), int(ids[hosts[near.argmax()]])))
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
+        host, elements = None, np.zeros(0, dtype=np.uint64)
+        for batch in batches:
+            found = []
+            for current, id_, is_test, own in zip(*(batch.column(name) for name in ("host", "id", "is_test", "elements"))):
+                if not is_test.as_py():
+                    host, elements = current.as_py(), _set(own.as_py())
+                elif near(elements, _set(own.as_py()), percent):
+                    found.append((id_.as_py(), host))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
 
-    return in_blocks(rows, keys).mapInArrow(run, "a long, b long")
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "is_test").mapInArrow(run, "a long, b long")
 
 
-def likely_tests(rows: DataFrame, least: float) -> DataFrame:
-    """Classes (``id``) to compare with other components (``host``), from rows of buckets with several components.
+def in_pairs_of_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the classes of each bucket into blocks, and bring every two blocks together.
 
-    Of two components, the larger one is the host.
+    Each pair of blocks is a ``bucket``, ``first`` and ``second``; ``own`` is a row's own block.
     """
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = rows.join(sizes, "bucket").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
-    keys = ["bucket", "first", "second"]
+    placed = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")).drop("other")
+
+
+PAIR = ["bucket", "first", "second"]
+
+
+def with_likely_partners(placed: DataFrame, least: float) -> DataFrame:
+    """The rows that have another component's class in their pair of blocks whose sketch is likely to be near."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, PAIR):
+            component, count, own, first, second = (table.column(name).to_numpy() for name in (
+                "component", "n_shingles", "own", "first", "second"))
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint16).reshape(len(own), -1)
+            others = np.flatnonzero(own == second)
+            partnered = np.zeros(len(own), dtype=bool)
+            for i in np.flatnonzero(own == first):
+                asked = others[component[others] != component[i]]
+                likely = asked[set_sketch.likely(sketches[i], sketches[asked], count[i], count[asked], least)]
+                partnered[likely] = True
+                partnered[i] |= len(likely) > 0
+            if partnered.any():
+                yield from table.filter(pa.array(partnered)).combine_chunks().to_batches()
+
+    return in_blocks(placed, PAIR).mapInArrow(run, placed.schema)
+
+
+def joining_links(partnered: DataFrame, sets: DataFrame, percent: int, least: float) -> DataFrame:
+    """Links (``a``, ``b``) that join components within each pair of blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, keys):
-            ids, component, weight, count, own, first, second = (table.column(name).to_numpy() for name in (
-                "id", "component", "weight", "n_shingles", "own", "first", "second"))
+        for table in runs(batches, PAIR):
+            ids, component, count, own, first, second = (table.column(name).to_numpy() for name in (
+                "id", "component", "n_shingles", "own", "first", "second"))
+            component = component.copy()
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint16).reshape(len(ids), -1)
-            hosts = np.flatnonzero(own == second)
-            tests = []
+            elements = [_set(own_set) for own_set in table.column("elements").to_pylist()]
+            others = np.flatnonzero(own == second)
+            links = []
             for i in np.flatnonzero(own == first):
-                others = hosts[component[hosts] != component[i]]
-                others = others[set_sketch.likely(sketches[i], sketches[others], count[i], count[others], least)]
-                for j in others:
-                    small, large = (i, j) if (weight[i], -component[i]) < (weight[j], -component[j]) else (j, i)
-                    tests.append((int(component[large]), int(ids[small])))
-            if tests:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*set(tests))], names=["host", "id"])
+                asked = others[component[others] != component[i]]
+                for j in asked[set_sketch.likely(sketches[i], sketches[asked], count[i], count[asked], least)]:
+                    if component[i] != component[j] and near(elements[i], elements[j], percent):
+                        component[component == component[j]] = component[i]
+                        links.append((int(ids[i]), int(ids[j])))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
 
-    return in_blocks(placed, keys).mapInArrow(run, "host long, id long").distinct()
+    return in_blocks(partnered.join(sets, "id"), PAIR).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -178,8 +195,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     bands = F.transform(F.sequence(F.lit(0), F.lit(set_sketch.REGISTERS // BAND_REGISTERS - 1)),
                         lambda band: F.xxhash64(band, F.substring("sketch", band * width + 1, F.lit(width))))
     banded = classes.select("id", F.explode(bands).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("id").alias("host"), F.max("id").alias("last")).where("host < last")
-    buckets = saved(banded.join(shared.select("bucket", "host"), "bucket"), "buckets")
+    shared = banded.groupBy("bucket").agg(F.min("id").alias("host"), F.max("id").alias("last"), F.count("*").alias("n")).where("host < last")
+    buckets = saved(banded.join(shared.select("bucket", "host", "n"), "bucket"), "buckets")
 
     wanted = buckets.select("id").distinct()
     texts = id_and_text(docs, id_column, text_column).withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -187,21 +204,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
                            lambda rows: [[elements.tobytes() for elements in shingle_sets(rows, words)]],
                            "elements binary", step_bytes=HASHED_BYTES).withColumnRenamed("doc_id", "id"), "shingle-sets")
 
-    tests = buckets.where("id != host").select("host", "id").distinct()
-    links = saved(confirm(tests, tests.select("host", F.col("host").alias("id")).distinct(), sets, percent), "links")
-    found = components(links)
-
-    weights = found.groupBy("component").agg(F.count("*").alias("weight"))
-    member = found.join(weights, "component").withColumnRenamed("node", "id")
-    placed = saved(buckets.select("bucket", "id").join(member, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component"), F.coalesce("weight", F.lit(1)).alias("weight")), "placed")
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = placed.join(open_buckets.select("bucket"), "bucket").join(classes.select("id", "n_shingles", "sketch"), "id")
-    tests = saved(likely_tests(rows, percent / 100 - MARGIN), "tests")
-    hosts = tests.select("host").distinct()
-    members = placed.select(F.col("component").alias("host"), "id").distinct().join(hosts, "host")
-    links = links.union(confirm(tests, members, sets, percent))
-    found = components(links)
+    tests = buckets.where("id != host").groupBy("host", "id").agg(F.max("n").alias("n")).select(
+        "host", "id", F.pmod(F.xxhash64("id"), F.floor(F.col("n") / BLOCK) + 1).alias("part"))
+    links = saved(links_to_hosts(tests, sets, percent), "links")
+    found = components(links).withColumnRenamed("node", "id")
+
+    placed = saved(buckets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).join(
+        classes.select("id", "n_shingles", "sketch"), "id"), "placed")
+    blocks = F.floor(F.count("*") / BLOCK + 8 * F.sum("n_shingles") / BLOCK_BYTES) + 1
+    several = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"),
+        F.count("*").alias("classes"), F.bit_xor(F.xxhash64("id")).alias("sum")).where("low < high")
+    once = several.groupBy("classes", "sum").agg(F.min_by(F.struct("bucket", "blocks"), "bucket").alias("one")).select("one.*")
+    least = percent / 100 - MARGIN
+    pairs = in_pairs_of_blocks(placed.join(once, "bucket").select("bucket", "id", "component", "n_shingles", "sketch", "blocks"))
+    partnered = saved(with_likely_partners(pairs, least), "partnered")
+    found = components(links.union(joining_links(partnered, sets, percent, least)))
 
     of_class = classes.join(found, classes["id"] == found["node"], "left").select(
         "sum1", "sum2", F.coalesce("component", "id").alias("component"))
