@@ -3,16 +3,16 @@
 import datetime as dt
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["genre", "employee", "buyer", "track", "invoice", "invoice_line"]
-
 
 def duck(folder):
+    """A connection in which every table of the folder is a view."""
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for file in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM read_parquet('{file}')")
     return con
 
 

@@ -8,7 +8,7 @@ import pytest
 from tillroll.operators import baskets
 from tillroll.sources.store import load_store
 from tillroll.streaming import feeds
-from compare import sorted_rows
+from compare import assert_same, duck, sorted_rows
 
 
 def split_table(src_folder, table, dest, parts):
@@ -68,26 +68,32 @@ def test_genre_counts_and_flags_match_batch(spark, sample, scratch):
     assert sum(r["lines"] for r in counts.collect()) == lines
 
 
-def test_invoice_feeds_count_every_row_once(spark, data_dir, scratch):
-    # The odd sample is shuffled; this feed relies on rows arriving in date
-    # order with bounded lateness, as the dated samples are delivered.
-    sample = os.path.join(data_dir, "sf0.01")
+def test_invoice_feeds_count_every_row_once(spark, sample, scratch):
+    """The odd sample's rows come in no order, years apart; each file is a batch, with a stop in between."""
     feed_dir = os.path.join(scratch, "feed")
     os.makedirs(feed_dir)
-    paths = split_table(sample, "invoice", feed_dir, 3)
+    paths = split_table(sample, "invoice", feed_dir, 5)[::-1]
     hourly_out, daily_out = os.path.join(scratch, "hourly"), os.path.join(scratch, "daily")
-    for upto in (1, 3):
+    for upto in (2, 5, 5):
         deliver(paths, upto)
-        hourly = feeds.hourly_country_revenue(spark, feed_dir, hourly_out)
-        daily = feeds.daily_rep_sales(spark, feed_dir, sample, daily_out)
-    store = load_store(spark, sample)
-    assert sum(r["invoices"] for r in hourly.collect()) == store.invoice.count()
-    keys = hourly.select("window_start", "billing_country")
-    assert keys.count() == keys.distinct().count()
-    final = feeds.finalized_windows(spark, hourly_out)
-    assert final.count() == final.select("window_start", "billing_country").distinct().count()
-    assert 0 < final.count() < hourly.count()
-    assert final.subtract(hourly).count() == 0
-    credited = (store.invoice.join(store.buyer.select("customer_id", "support_rep_id"),
-                                   "customer_id").filter("support_rep_id IS NOT NULL").count())
-    assert sum(r["invoices"] for r in daily.collect()) == credited
+        hourly = feeds.hourly_country_revenue(spark, feed_dir, hourly_out, files_per_batch=1)
+        daily = feeds.daily_rep_sales(spark, feed_dir, sample, daily_out, files_per_batch=1)
+    con = duck(sample)
+    assert sum(r["invoices"] for r in hourly.collect()) == pq.read_metadata(os.path.join(sample, "invoice.parquet")).num_rows
+    assert_same(hourly, con, feeds.STREAMING_HOURLY_COUNTRY_REVENUE_SQL)
+    assert_same(daily, con, feeds.STREAMING_DAILY_REP_SALES_SQL)
+
+
+def test_orders_come_together_in_any_order(spark, sample, scratch):
+    """Lines arrive before, between and after their headers; a stop after each round of deliveries."""
+    feed_dir, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    os.makedirs(feed_dir)
+    headers, lines = split_table(sample, "invoice", feed_dir, 4), split_table(sample, "invoice_line", feed_dir, 4)[::-1]
+    states = []
+    for n_headers, n_lines in ((0, 1), (2, 1), (4, 4), (4, 4)):
+        deliver(headers, n_headers)
+        deliver(lines, n_lines)
+        orders = feeds.order_assembly(spark, feed_dir, feed_dir, out, files_per_batch=1)
+        states.append({row["state"] for row in orders.select("state").distinct().collect()})
+    assert states[0] == {"no_header"} and states[1] == states[3] == {"no_header", "no_lines", "complete"}
+    assert_same(orders, duck(sample), feeds.STREAMING_ORDER_ASSEMBLY_SQL)

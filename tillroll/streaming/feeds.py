@@ -46,6 +46,16 @@ SELECT date_trunc('hour', invoice_date) AS window_start, billing_country,
 FROM invoice GROUP BY 1, 2
 """
 
+# SQL stating each order with what has arrived of it.
+STREAMING_ORDER_ASSEMBLY_SQL = """
+WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, unit_price * quantity AS amount FROM invoice_line),
+per_invoice AS (SELECT invoice_id, count(*) AS lines, coalesce(sum(amount), 0) AS line_total FROM lines GROUP BY 1)
+SELECT invoice_id, i.customer_id, i.invoice_date, CAST(i.total AS DOUBLE) AS header_total,
+       CAST(coalesce(lines, 0) AS BIGINT) AS lines, CAST(coalesce(line_total, 0) AS DOUBLE) AS line_total,
+       CASE WHEN i.customer_id IS NULL THEN 'no_header' WHEN lines IS NULL THEN 'no_lines' ELSE 'complete' END AS state
+FROM invoice i FULL JOIN per_invoice USING (invoice_id)
+"""
+
 # SQL stating daily header sales per representative.
 STREAMING_DAILY_REP_SALES_SQL = """
 SELECT CAST(i.invoice_date AS DATE) AS day, b.support_rep_id,
@@ -78,16 +88,6 @@ def feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | No
     return reader.option("pathGlobFilter", f"{table}{{,-*}}.parquet").parquet(folder)
 
 
-def _instant(ntz):
-    """A TIMESTAMP_NTZ read as a UTC instant, whatever the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
-
-
-def _wall_clock(instant):
-    """A UTC instant back as a TIMESTAMP_NTZ wall-clock value."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
 def committed_sink(log: CommitLog):
     """A foreachBatch function writing each batch once, tagged with its id."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -198,59 +198,72 @@ def bundle_classification(spark: SparkSession, feed_folder: str, catalog_root: s
     return latest_per_key(committed_rows(spark, log, current.schema), ["invoice_id"])
 
 
-def _hourly(spark: SparkSession, feed_folder: str, lateness: str, files_per_batch: int):
-    invoices = (feed(spark, feed_folder, "invoice", files_per_batch)
-                .withColumn("event_time", _instant(F.col("invoice_date")))
-                .withWatermark("event_time", lateness))
-    return (invoices.groupBy(F.window("event_time", "1 hour").alias("w"), "billing_country")
-            .agg(F.count(F.lit(1)).alias("invoices"), F.sum(money("total")).alias("sales"))
-            .select(_wall_clock(F.col("w.start")).alias("window_start"), "billing_country",
-                    "invoices", F.col("sales").cast("double").alias("sales")))
-
-
-def hourly_country_revenue(spark: SparkSession, feed_folder: str, out: str,
-                           lateness: str = "120 days", files_per_batch: int | None = None) -> DataFrame:
-    """Header sales per (hour, billing market) with late rows allowed; current table.
+def running_totals(stream: DataFrame, keys: list[str], log: CommitLog, checkpoint: str) -> DataFrame:
+    """Invoices and header sales per ``keys`` over all of a feed; returns the current totals.
 
-    Two sinks share the windowed aggregate. In append mode, Spark's file sink
-    writes each window once, when the watermark (latest event time less
-    ``lateness``) has passed its end, so the window is final; its own log makes
-    the writes exactly-once across restarts (:func:`finalized_windows` reads
-    it). In update mode, every batch's changed windows are committed, so the
-    returned table also holds the windows still open at the end of the feed.
+    ``stream`` has the keys and ``total``. Each batch commits its own counts
+    and sums, and reading adds them up. So a row counts however late it comes,
+    no state grows with the feed, and a batch repeated after a stop is found in
+    the log and counts once.
     """
-    closed = (_hourly(spark, feed_folder, lateness, files_per_batch).writeStream
-              .outputMode("append").format("parquet")
-              .option("path", f"{out}/finalized")
-              .option("checkpointLocation", f"{out}/_checkpoint_finalized")
+    def totals(rows: DataFrame, invoices, total) -> DataFrame:
+        return rows.groupBy(*keys).agg(invoices.cast("bigint").alias("invoices"), F.sum(total).cast("decimal(28,2)").alias("total"))
+
+    write = committed_sink(log)
+    handle = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: write(totals(batch, F.count(F.lit(1)), money("total")), batch_id))
               .trigger(availableNow=True).start())
-    closed.awaitTermination()
-    hourly = _hourly(spark, feed_folder, lateness, files_per_batch)
-    log = CommitLog(spark, out)
-    run_to_end(hourly, log, "update", f"{out}/_checkpoint")
-    return latest_per_key(committed_rows(spark, log, hourly.schema),
-                          ["window_start", "billing_country"])
+    handle.awaitTermination()
+    schema = stream.select(*keys, F.lit(0).cast("bigint").alias("invoices"), F.lit(0).cast("decimal(28,2)").alias("total")).schema
+    return totals(committed_rows(stream.sparkSession, log, schema), F.sum("invoices"), F.col("total")).select(
+        *keys, "invoices", F.col("total").cast("double").alias("sales"))
 
 
-def finalized_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Windows written as final by :func:`hourly_country_revenue` under ``out``."""
-    return spark.read.parquet(f"{out}/finalized")
+def hourly_country_revenue(spark: SparkSession, feed_folder: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """Header sales per (hour, billing market); current table, late rows included."""
+    hour = 3_600_000_000
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), F.col("invoice_date"))
+    invoices = feed(spark, feed_folder, "invoice", files_per_batch).select(
+        F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(hour)), _epoch()).alias("window_start"), "billing_country", "total")
+    return running_totals(invoices, ["window_start", "billing_country"], CommitLog(spark, out), f"{out}/_checkpoint")
 
 
 def daily_rep_sales(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Header sales per (day, representative) of existing customers; current table."""
+    """Header sales per (day, representative) of existing customers; current table, late rows included."""
     reps = (read_table(spark, catalog_root, "buyer").select("customer_id", "support_rep_id")
             .filter(F.col("support_rep_id").isNotNull()))
-    daily = (feed(spark, feed_folder, "invoice", files_per_batch)
-             .join(reps, "customer_id")
-             .groupBy(F.to_date("invoice_date").alias("day"), "support_rep_id")
-             .agg(F.count(F.lit(1)).alias("invoices"), F.sum(money("total")).alias("sales"))
-             .select("day", "support_rep_id", "invoices",
-                     F.col("sales").cast("double").alias("sales")))
+    invoices = (feed(spark, feed_folder, "invoice", files_per_batch).join(reps, "customer_id")
+                .select(F.to_date("invoice_date").alias("day"), "support_rep_id", "total"))
+    return running_totals(invoices, ["day", "support_rep_id"], CommitLog(spark, out), f"{out}/_checkpoint")
+
+
+def order_assembly(spark: SparkSession, invoice_folder: str, line_folder: str, out: str,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Headers and lines of each order joined as they arrive, in any order; returns the current orders.
+
+    Both feeds form one stream of parts. An order's state takes in each part
+    once and for all time, so nothing depends on which part comes first or how
+    late another follows. A header is its order's part without a line id.
+    """
+    headers = feed(spark, invoice_folder, "invoice", files_per_batch).select(
+        "invoice_id", F.lit(None).cast("bigint").alias("invoice_line_id"), "customer_id", "invoice_date", "total",
+        F.lit(None).cast("decimal(28,2)").alias("amount"))
+    lines = feed(spark, line_folder, "invoice_line", files_per_batch).select(
+        "invoice_id", "invoice_line_id", F.lit(None).cast("bigint").alias("customer_id"),
+        F.lit(None).cast("timestamp_ntz").alias("invoice_date"), F.lit(None).cast("decimal(10,2)").alias("total"),
+        (money("unit_price") * F.col("quantity")).cast("decimal(28,2)").alias("amount"))
+    parts = headers.union(lines).dropDuplicates(["invoice_id", "invoice_line_id"])
+    orders = parts.groupBy("invoice_id").agg(
+        F.max("customer_id").alias("customer_id"), F.max("invoice_date").alias("invoice_date"),
+        F.max("total").cast("double").alias("header_total"), F.count("invoice_line_id").alias("lines"),
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("line_total"),
+        F.count(F.when(F.col("invoice_line_id").isNull(), 1)).alias("headers"))
+    state = F.when(F.col("headers") == 0, "no_header").when(F.col("lines") == 0, "no_lines").otherwise("complete")
+    current = orders.withColumn("state", state).drop("headers")
     log = CommitLog(spark, out)
-    run_to_end(daily, log, "update", f"{out}/_checkpoint")
-    return latest_per_key(committed_rows(spark, log, daily.schema), ["day", "support_rep_id"])
+    run_to_end(current, log, "update", f"{out}/_checkpoint")
+    return latest_per_key(committed_rows(spark, log, current.schema), ["invoice_id"])
 
 
 # Jobs: the store folder is both the feed and the catalog; progress is kept
@@ -282,3 +295,8 @@ def streaming_daily_rep_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily header sales per representative from the invoice feed."""
     return daily_rep_sales(spark, root, root,
                            stable_location(spark, "streaming_daily_rep_sales", root))
+
+
+def streaming_order_assembly(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders from the invoice feed and the line feed."""
+    return order_assembly(spark, root, root, stable_location(spark, "streaming_order_assembly", root))
