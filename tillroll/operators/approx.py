@@ -1,7 +1,6 @@
 """Approximate answers with bounded error, cheaper than their exact forms.
 
-* Distinct buyers per market: HyperLogLog sketches (``hll_sketch_agg``),
-  built per task and merged, so only fixed-size sketches are shuffled.
+* Buyers per market: a count of distinct ids, which turns out exact.
 * Heavy-hitter tracks: Spark's frequent-items sketch (``approx_top_k``), one per
   task, merged.
 * Price percentiles per genre: from counts per price, which are few.
@@ -18,22 +17,14 @@ from tillroll.functions.columns import as_double
 from tillroll.sources.store import Store
 
 
-def buyer_sketches(invoice: DataFrame, buyer: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """One HyperLogLog sketch of buying customer ids per stored country.
+def approx_buyers_per_market(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
+    """Buying customers per stored country (NULL as a group).
 
-    Sketches of different markets (or of the same market over other
-    invoices) merge with ``hll_union_agg``; ``lg_config_k`` 14 gives a
-    relative standard error of about 0.8%.
+    Customer ids are unique in ``buyer``, so once each buying id is kept once,
+    within every task first, a plain count is exact and costs less than a sketch.
     """
     sold = invoice.select("customer_id").distinct().join(buyer.select("customer_id", "country"), "customer_id")
-    return sold.groupBy("country").agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
-
-
-def approx_buyers_per_market(invoice: DataFrame, buyer: DataFrame,
-                             lg_config_k: int = 14) -> DataFrame:
-    """Approximate distinct buying customers per stored country (NULL as a group)."""
-    return (buyer_sketches(invoice, buyer, lg_config_k)
-            .select("country", F.hll_sketch_estimate("sketch").cast("bigint").alias("buyers")))
+    return sold.groupBy("country").agg(F.count(F.lit(1)).alias("buyers"))
 
 
 def approx_top_tracks(store: Store, min_share: float = 0.01, counters: int = 10000) -> DataFrame:

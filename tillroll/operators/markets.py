@@ -142,13 +142,8 @@ def pinned_last_order(key: str, label: str, measure: str) -> list[Column]:
             F.col(key).asc_nulls_last()]
 
 
-def market_table(store: Store, max_size: int = 1, label: str = "Other",
-                 by_year: bool = False) -> DataFrame:
-    """Per (pooled) market: customers, orders and exact DECIMAL sales (``sales``).
-
-    The internal form shared by the reports; :func:`market_metrics` exposes
-    the doubles.
-    """
+def customer_sales(store: Store, max_size: int = 1, label: str = "Other", by_year: bool = False) -> DataFrame:
+    """Per existing customer with counted lines: pooled ``country``, exact ``sales`` and ``orders`` (and ``year``)."""
     lines = store.unique_lines()
     per_invoice = lines.groupBy("invoice_id").agg(F.sum(money("unit_price")).alias("sales"))
     header_cols = ["invoice_id", "customer_id"]
@@ -161,7 +156,18 @@ def market_table(store: Store, max_size: int = 1, label: str = "Other",
                     .agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("orders")))
     markets = pool_rare_groups(store.buyer.select("customer_id", "country"), "country",
                                max_size, label)
-    return (per_customer.join(markets, "customer_id")
+    return per_customer.join(markets, "customer_id")
+
+
+def market_table(store: Store, max_size: int = 1, label: str = "Other",
+                 by_year: bool = False) -> DataFrame:
+    """Per (pooled) market: customers, orders and exact DECIMAL sales (``sales``).
+
+    The internal form shared by the reports; :func:`market_metrics` exposes
+    the doubles.
+    """
+    keys = ["year"] if by_year else []
+    return (customer_sales(store, max_size, label, by_year)
             .groupBy(*keys, "country")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.sum("sales").alias("sales"),

@@ -139,9 +139,8 @@ def orphan_reason(invoice_known="invoice_known", track_known="track_known"):
             .when(~F.col(track_known), F.lit("unknown_track")))
 
 
-def quarantine_split(store: Store) -> tuple[DataFrame, DataFrame]:
-    """(quarantined lines with a reason, clean lines), from one checked line set."""
-    checked = line_checks(store).withColumn("reason", orphan_reason())
+def quarantine_split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined lines with a reason, clean lines) of :func:`line_checks` with an :func:`orphan_reason`."""
     bad = checked.filter(F.col("reason").isNotNull()).select(
         "invoice_line_id", "invoice_id", "track_id", "reason")
     good = checked.filter(F.col("reason").isNull()).select(
@@ -152,33 +151,32 @@ def quarantine_split(store: Store) -> tuple[DataFrame, DataFrame]:
 def validate_store(store: Store) -> DataFrame:
     """Rule violations in the raw store tables, one row per check (zeros included).
 
-    The de-duplicated lines are shuffled once (by invoice) and then only
-    aggregated: per invoice, to meet the invoice headers in one full outer
-    join (lines without a header, headers without lines), and per track, to
-    meet the catalogue (NULL and unknown tracks). Repeated deliveries are
-    the raw row count less the unique line count, with no distinct count.
+    The lines are read once. Copies are counted while they are removed, and
+    what is left is summed per invoice and track before it meets the catalogue
+    (null and unknown tracks), then per invoice before it meets the headers in
+    a full outer join (lines without a header, headers without lines).
     """
-    lines = store.unique_lines()
-    raw = store.invoice_line.agg(F.count(F.lit(1)).alias("raw_rows"))
-    per_invoice = lines.groupBy("invoice_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("unit_price").isNull() | F.col("quantity").isNull()).alias("no_price"))
-    headers = store.invoice.select("invoice_id", F.lit(True).alias("header"),
-                                   F.col("total").isNull().alias("no_total"))
-    by_invoice = per_invoice.join(headers, "invoice_id", "full_outer").agg(
-        F.sum("n").alias("unique_lines"),
-        F.coalesce(F.sum(F.when(F.col("header").isNull(), F.col("n"))), F.lit(0))
-        .alias("line_unknown_invoice"),
-        F.coalesce(F.sum("no_price"), F.lit(0)).alias("line_null_price"),
-        F.count_if(F.col("no_total")).alias("invoice_null_total"),
+    lines = store.invoice_line.groupBy("invoice_id", "invoice_line_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("track_id").alias("track_id"),
+        F.first(F.col("unit_price").isNull() | F.col("quantity").isNull()).alias("no_price"))
+    sold = lines.groupBy("invoice_id", "track_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies"), F.count_if("no_price").alias("no_price"))
+
+    def lines_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    no_track = F.col("track_id").isNull()
+    per_invoice = sold.join(_exists(store.track, "track_id", "known"), "track_id", "left").groupBy("invoice_id").agg(
+        F.sum("n").alias("n"), (F.sum("copies") - F.sum("n")).alias("repeated"), F.sum("no_price").alias("no_price"),
+        lines_where(no_track).alias("null_track"), lines_where(~no_track & F.col("known").isNull()).alias("unknown_track"))
+    headers = store.invoice.select("invoice_id", F.lit(True).alias("header"), F.col("total").isNull().alias("no_total"))
+    sales = per_invoice.join(headers, "invoice_id", "full_outer").agg(
+        *(F.coalesce(F.sum(column), F.lit(0)).alias(check) for column, check in (
+            ("repeated", "repeated_line_delivery"), ("no_price", "line_null_price"), ("null_track", "line_null_track"),
+            ("unknown_track", "line_unknown_track"))),
+        lines_where(F.col("header").isNull()).alias("line_unknown_invoice"),
+        F.count_if("no_total").alias("invoice_null_total"),
         F.count_if(F.col("header") & F.col("n").isNull()).alias("invoice_without_lines"))
-    per_track = lines.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
-    known_tracks = _exists(store.track, "track_id", "known")
-    by_track = per_track.join(known_tracks, "track_id", "left").agg(
-        F.coalesce(F.sum(F.when(F.col("track_id").isNull(), F.col("n"))), F.lit(0))
-        .alias("line_null_track"),
-        F.coalesce(F.sum(F.when(F.col("track_id").isNotNull() & F.col("known").isNull(),
-                                F.col("n"))), F.lit(0)).alias("line_unknown_track"))
     genres = _exists(store.genre, "genre_id", "genre_known")
     tracks = (store.track.join(genres, "genre_id", "left").agg(
         F.count_if(F.col("album_id").isNull()).alias("track_null_album"),
@@ -188,18 +186,8 @@ def validate_store(store: Store) -> DataFrame:
     buyers = (store.buyer.join(reps, "support_rep_id", "left").agg(
         F.count_if(F.col("country").isNull()).alias("customer_null_country"),
         F.count_if(F.col("rep_known").isNull()).alias("customer_bad_rep")))
-    # Repeated deliveries: raw rows plus the unique line count taken negative,
-    # summed under one check name by the final aggregate over a dozen rows.
-    raw_part = raw.select(F.col("raw_rows").alias("repeated_line_delivery"))
-    unique_part = by_invoice.select(
-        (-F.coalesce(F.col("unique_lines"), F.lit(0))).alias("repeated_line_delivery"),
-        *[c for c in by_invoice.columns if c != "unique_lines"])
-    rows = None
-    for part in (raw_part, unique_part, by_track, tracks, buyers):
-        long = part.unpivot([], part.columns, "check_name", "violations")
-        rows = long if rows is None else rows.unionByName(long)
-    rows = rows.groupBy("check_name").agg(F.sum("violations").alias("violations"))
-    return rows.select("check_name", F.col("violations").cast("bigint"))
+    found = [part.unpivot([], part.columns, "check_name", "violations") for part in (sales, tracks, buyers)]
+    return found[0].union(found[1]).union(found[2])
 
 
 def duplicate_delivery_report(invoice_line: DataFrame) -> DataFrame:

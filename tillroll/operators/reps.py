@@ -171,3 +171,41 @@ def top_customers_per_rep(store: Store, k: int = 3) -> DataFrame:
             .filter(F.col("rank") <= k)
             .select("support_rep_id", F.col("rank").cast("int"), "customer_id",
                     F.col("total").alias("spend")))
+
+
+# SQL stating how much of the gap to the best representative a line through sales by tenure explains.
+REP_GAP_EXPLAINED_SQL = """
+WITH sales AS (""" + REP_SALES_SQL + """),
+tenure AS (SELECT *, CAST(date_diff('day', hire_date, (SELECT CAST(max(invoice_date) AS DATE) FROM invoice)) AS INTEGER) AS tenure_days FROM sales),
+part AS (SELECT * FROM tenure WHERE hire_date IS NOT NULL AND total_sales IS NOT NULL),
+line AS (SELECT CASE WHEN min(tenure_days) = max(tenure_days) THEN 0 ELSE regr_slope(total_sales, tenure_days) END AS slope,
+  avg(total_sales) AS mean_sales, avg(tenure_days) AS mean_tenure FROM part),
+fitted AS (SELECT employee, mean_sales + slope * (tenure_days - mean_tenure) AS expected_sales, total_sales AS own FROM part, line),
+best AS (SELECT own AS best_own, expected_sales AS best_expected FROM fitted ORDER BY own DESC, employee ASC NULLS LAST LIMIT 1)
+SELECT t.employee, hire_date, tenure_days, total_sales, expected_sales, best_own - own AS gap, best_expected - expected_sales AS gap_from_tenure
+FROM tenure t LEFT JOIN fitted f ON f.employee IS NOT DISTINCT FROM t.employee AND f.own = t.total_sales LEFT JOIN best ON f.own IS NOT NULL
+"""
+
+
+def rep_gap_explained(sales: DataFrame, invoice: DataFrame) -> DataFrame:
+    """How far each representative is behind the best, and how much of it follows from the hire dates.
+
+    ``sales`` is :func:`rep_sales`. A straight line through sales by days of
+    tenure gives what a representative hired then can be expected to sell;
+    ``gap_from_tenure`` is the difference between the best's and one's own
+    expectation. Those without a hire date or sales take no part. All windows
+    run over one row per representative.
+    """
+    last = invoice.agg(F.max(F.to_date("invoice_date")).alias("last"))
+    rows = sales.join(F.broadcast(last)).select("employee", "hire_date", F.datediff("last", "hire_date").alias("tenure_days"), "total_sales")
+    part = rows.where("tenure_days IS NOT NULL AND total_sales IS NOT NULL")
+    line = part.agg(F.coalesce(F.regr_slope("total_sales", "tenure_days"), F.lit(0.0)).alias("slope"),
+                    F.avg("total_sales").alias("mean_sales"), F.avg("tenure_days").alias("mean_tenure"))
+    takes_part = F.col("tenure_days").isNotNull() & F.col("total_sales").isNotNull()
+    expected = F.when(takes_part, F.col("mean_sales") + F.col("slope") * (F.col("tenure_days") - F.col("mean_tenure")))
+    fitted = rows.join(F.broadcast(line)).withColumn("expected_sales", expected)
+    order = Window.partitionBy().orderBy(F.col("expected_sales").isNull(), F.desc("total_sales"), F.asc_nulls_last("employee"))
+    best, best_expected = (F.first(name).over(order) for name in ("total_sales", "expected_sales"))
+    return fitted.select("employee", "hire_date", "tenure_days", "total_sales", "expected_sales",
+                         F.when(takes_part, best - F.col("total_sales")).alias("gap"),
+                         (best_expected - F.col("expected_sales")).alias("gap_from_tenure"))

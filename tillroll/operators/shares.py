@@ -105,7 +105,7 @@ def market_invoice_ids(store: Store, market_filter) -> DataFrame:
             .select("invoice_id", "country"))
 
 
-def _genre_names(store: Store) -> DataFrame:
+def genre_names(store: Store) -> DataFrame:
     """track_id -> genre name, for tracks whose genre exists."""
     genres = store.genre.select("genre_id", F.col("name").alias("genre"))
     return store.track.select("track_id", "genre_id").join(genres, "genre_id").select("track_id", "genre")
@@ -117,7 +117,7 @@ def _ranked_shares(per_track: DataFrame, store: Store, by: list[str], k: int | N
     ``per_track`` has the ``by`` columns, track_id (NULL allowed) and lines.
     Lines without a known genre stay in the denominator.
     """
-    named = per_track.join(_genre_names(store), "track_id", "left")
+    named = per_track.join(genre_names(store), "track_id", "left")
     per_genre = (named
                  .groupBy(*by, F.col("genre").isNotNull().alias("_named"), "genre")
                  .agg(F.sum("lines").alias("tracks_sold")))
@@ -189,7 +189,7 @@ def combined_category_share(store: Store, genres: list[str], market: str = "USA"
     """
     per_track = (lines_of_market(store, market)
                  .groupBy("track_id").agg(F.count(F.lit(1)).alias("lines")))
-    named = per_track.join(_genre_names(store), "track_id", "left")
+    named = per_track.join(genre_names(store), "track_id", "left")
     chosen = F.when(F.col("genre").isin(list(genres)), F.col("lines")).otherwise(F.lit(0))
     totals = named.agg(F.sum(chosen).alias("chosen"), F.sum("lines").alias("all_lines"))
     return totals.select(F.lit(", ".join(genres)).alias("genres"),
@@ -225,7 +225,7 @@ def genre_revenue(store: Store) -> DataFrame:
     per_track = (lines.groupBy("track_id")
                  .agg(F.count(F.lit(1)).alias("lines"),
                       F.sum(money("unit_price") * F.col("quantity")).alias("revenue")))
-    named = per_track.join(_genre_names(store), "track_id", "left")
+    named = per_track.join(genre_names(store), "track_id", "left")
     per_genre = named.groupBy("genre").agg(F.sum("lines").alias("lines"),
                                            F.sum("revenue").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
@@ -268,7 +268,7 @@ def catalog_vs_sales_share(store: Store) -> DataFrame:
     including those with no known genre. Lines are counted per track before
     they meet the catalogue.
     """
-    named = _genre_names(store).withColumn("_known", F.lit(True))
+    named = genre_names(store).withColumn("_known", F.lit(True))
     # Tracks and lines of unknown genre keep a group of their own, so each
     # denominator is a sum over at most one row per genre name plus one,
     # taken by a window over those few rows instead of a second pass.

@@ -15,12 +15,16 @@ from tillroll.operators import (
     affinity,
     approx,
     baskets,
+    cubes,
+    evidence,
     hierarchy,
     markets,
+    outlook,
     quality,
     reps,
     selections,
     shares,
+    similar_sets,
     timeline,
 )
 from tillroll.plans import reports
@@ -398,7 +402,7 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Ten unowned albums per customer from implicit-feedback ALS."""
+    """Ten albums for each customer, from what is bought together."""
     return affinity.track_recommendations(load_store(spark, root))
 
 
@@ -438,3 +442,54 @@ def combined_category_share(spark: SparkSession, root: str) -> DataFrame:
 def rep_sales_per_tenure_day(spark: SparkSession, root: str) -> DataFrame:
     """Credited sales per day since hire, up to the latest invoice date."""
     return reps.rep_sales_per_tenure_day(load_store(spark, root))
+
+
+# Decisions the figures above are for.
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """All subtotals by year, market and genre, written as one table for dashboards."""
+    path = fresh_location(spark, "sales_cube")
+    cubes.sales_cube(load_store(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def album_cut_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue kept if only the best-selling tracks of each album were bought."""
+    store = load_store(spark, root)
+    return baskets.album_cut_tradeoff(store.unique_lines(), store.track)
+
+
+def rep_gap_explained(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each representative's gap to the best follows from hire dates."""
+    store = load_store(spark, root)
+    return reps.rep_gap_explained(reps.rep_sales(store), store.invoice)
+
+
+def market_value_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Value per buyer and average order of each market, with 95% intervals."""
+    return evidence.market_value_intervals(load_store(spark, root))
+
+
+def new_customer_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each market's new customers spend like its earlier ones."""
+    return evidence.new_customer_check(load_store(spark, root))
+
+
+def customer_return_chance(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's chance to buy again within 90 days."""
+    return outlook.customer_return_chance(load_store(spark, root).invoice)
+
+
+def new_album_demand(spark: SparkSession, root: str) -> DataFrame:
+    """How well each album would sell in the USA, judged without its own sales."""
+    return outlook.new_album_demand(load_store(spark, root), spark.read.parquet(f"{root}/album.parquet"))
+
+
+def genre_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a genre's share of USA sales moved to a new level."""
+    return outlook.genre_trend_breaks(load_store(spark, root))
+
+
+def playlist_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Playlists saved again with few or no changes."""
+    return similar_sets.playlist_near_copies(spark.read.parquet(f"{root}/playlist_track.parquet"))

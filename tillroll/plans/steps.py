@@ -110,17 +110,6 @@ def join_inner(spark: SparkSession, root: str) -> DataFrame:
             .select("invoice_id", "customer_id", "country", "support_rep_id"))
 
 
-# SQL stating each line with its customer's market and its genre.
-JOIN_CHAIN_SQL = """
-SELECT DISTINCT il.invoice_line_id, il.invoice_id, c.country, g.name AS genre
-FROM invoice_line il
-JOIN invoice i ON il.invoice_id = i.invoice_id
-JOIN buyer c ON i.customer_id = c.customer_id
-JOIN track t ON il.track_id = t.track_id
-JOIN genre g ON t.genre_id = g.genre_id
-"""
-
-
 def join_chain(spark: SparkSession, root: str) -> DataFrame:
     """Each line with its customer's market and its genre name, through four inner joins.
 

@@ -23,7 +23,7 @@ def execute(spark: SparkSession, sql: str, args: dict | None = None) -> None:
     Spark runs commands eagerly, so the change is made when this returns;
     errors, such as creating an object that exists, reach the caller.
     """
-    spark.sql(sql, args=args or None).collect()
+    spark.sql(sql, args=args or None)
 
 
 def list_tables(spark: SparkSession) -> DataFrame:
