@@ -8,7 +8,8 @@ found into spans to remove. Only stretches of words that the benchmark uses can
 hold a phrase, so only those enter the index.
 
 The benchmark is read in blocks of bounded size, which pass over the documents
-one after another. Null and empty texts have no words; a null item id adds hits
+one after another. What a block finds is written before the next one is read,
+so neither the tasks nor the Spark driver hold more than one block. Null and empty texts have no words; a null item id adds hits
 but no item. Repeated rows, of either table, change nothing for other rows.
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql.types import _parse_datatype_string
 
 from tillroll.llm.arrow import id_and_text, steps
 from tillroll.llm.fm_index import FMIndex
+from tillroll.llm.storage import saved
 
 PHRASE_WORDS = 13
 #: Bytes of benchmark text that tasks hold at a time.
@@ -130,6 +132,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     rows = id_and_text(docs, id_column, text_column).withColumns(
         {"items": F.array().cast("array<string>"), "spans": F.array().cast(_SPAN)})
     for block in range(blocks):
+        rows = saved(rows, "searched-documents") if block else rows
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = _search(rows, phrases_of([(row.item_id, row.text) for row in part.collect()]), keep_text=block < blocks - 1)
     return rows
