@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,59 +43,78 @@ blocks array<struct<n_ids: long, lanes: int, words: binary, places: array<long>,
 
 
 class PieceIds:
-    """Packed ids of a tokenizer's pieces, each distinct piece tokenized once."""
+    """Ids of a tokenizer's pieces, each distinct piece tokenized once.
+
+    Pieces have numbers, and the ids of all pieces lie one after another, so the
+    ids of many texts are gathered at once. The key of a piece is its text
+    without the space before it, or a tuple of its text if it has none.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        added = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
-        self.specials = [(content, np.uint32(i).tobytes()) for content, i in added.items()]
-        symbols = symbol_bytes()
-        self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.n_bytes[i] = len(token.encode()) if token in added else sum(c in symbols for c in token)
-        self.packed: dict[str, bytes] = {}
+        self.specials = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        space = next(symbol for symbol, byte in symbol_bytes().items() if byte == 0x20)
+        self.after_space = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str | tuple[str], int] = {}
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.bounds = np.zeros(1, dtype=np.int64)
+        self.remember([(content,) for content in self.specials], np.array(list(self.specials.values()), dtype=np.uint32),
+                      np.arange(len(self.specials)))
+
+    def remember(self, keys: list, ids: np.ndarray, starts: np.ndarray) -> None:
+        """Give numbers to new pieces, whose ids begin at ``starts``."""
+        self.number.update(zip(keys, range(len(self.number), len(self.number) + len(keys))))
+        self.bounds = np.concatenate([self.bounds[:-1], len(self.ids) + starts, [len(self.ids) + len(ids)]])
+        self.ids = np.concatenate([self.ids, ids])
 
     def tokenize(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
-    def learn(self, pieces: set[str]) -> None:
-        """Tokenize pieces (without the space before them) in one text, and cut its ids at the pieces' ends."""
-        if len(self.packed) > REMEMBERED:
-            self.packed.clear()
-            return self.learn(pieces)
-        new = [piece for piece in pieces if piece not in self.packed]
-        plain = [piece for piece in new if piece and not piece[0].isspace() and not piece[-1].isspace()]
-        if plain:
-            ids = self.tokenize(" " + " ".join(plain))
-            ends = np.cumsum([len(piece.encode()) + 1 for piece in plain])
-            cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
-            packed, first = ids.tobytes(), 0
-            for piece, last in zip(plain, (4 * cuts).tolist()):
-                self.packed[piece] = packed[first:last]
-                first = last
-        for piece in new:
-            if piece not in self.packed:
-                self.packed[piece] = self.tokenize(" " + piece).tobytes()
-
-    def parts(self, text: str, special: int = 0) -> Iterator[bytes | tuple[str, list[str]]]:
-        """The special tokens in a text as ids, and the cut texts between them."""
-        if special == len(self.specials):
-            if text:
-                yield cut(text)
-            return
-        content, packed = self.specials[special]
-        for i, part in enumerate(text.split(content) if content in text else [text]):
-            if i:
-                yield packed
-            yield from self.parts(part, special + 1)
+    def learn(self, new: set[str | tuple[str]]) -> None:
+        """Tokenize most new pieces in one text, and cut its ids where a space begins one."""
+        plain = [key for key in new if isinstance(key, str) and key and not key[-1].isspace() and " " not in key]
+        ids = self.tokenize(" " + " ".join(plain)) if plain else np.zeros(0, dtype=np.uint32)
+        starts = np.flatnonzero(self.after_space[ids])
+        if len(starts) == len(plain):  # else a piece holds an unusual blank
+            self.remember(plain, ids, starts)
+            new = new.difference(plain)
+        if new:
+            keys = list(new)
+            found = [self.tokenize(key[0] if isinstance(key, tuple) else " " + key) for key in keys]
+            lengths = np.array([len(ids) for ids in found])
+            self.remember(keys, np.concatenate(found), np.cumsum(lengths) - lengths)
+
+    def keys(self, text: str, specials: tuple[str, ...]) -> list[str | tuple[str]]:
+        """The pieces of a text, the special tokens in it included."""
+        for i, content in enumerate(specials):
+            if content in text:
+                first, *others = (self.keys(part, specials[i + 1:]) for part in text.split(content))
+                return first + [key for part in others for key in ((content,), *part)]
+        first, pieces = cut(text)
+        return [(first,), *pieces] if first else pieces
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        parts = [list(self.parts(text)) for text in texts]
-        self.learn({piece for text in parts for part in text if not isinstance(part, bytes) for piece in part[1]})
-        return [b"".join(part if isinstance(part, bytes) else
-                         (self.tokenize(part[0]).tobytes() if part[0] else b"")
-                         + b"".join(map(self.packed.__getitem__, part[1])) for part in text) for text in parts]
+        if len(self.number) > REMEMBERED:
+            self.forget()
+        pieces = [self.keys(text, tuple(self.specials)) for text in texts]
+        count = sum(map(len, pieces))
+        keys = list(chain.from_iterable(pieces))
+        numbers = np.fromiter(map(self.number.get, keys, repeat(-1)), dtype=np.int64, count=count)
+        unknown = np.flatnonzero(numbers < 0).tolist()
+        if unknown:
+            new = [keys[i] for i in unknown]
+            self.learn(set(new))
+            numbers[unknown] = [self.number[key] for key in new]
+        first, lengths = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
+        ends = np.cumsum(lengths)
+        packed = self.ids[np.repeat(first - ends + lengths, lengths) + np.arange(int(lengths.sum()))].tobytes()
+        cuts = (4 * np.append(0, ends)[np.cumsum([0, *map(len, pieces)])]).tolist()
+        return [packed[first:last] for first, last in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
