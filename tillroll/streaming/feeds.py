@@ -14,6 +14,7 @@ default in :mod:`tillroll.session`), partitioned by key across tasks.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -152,50 +153,74 @@ def merge_lines(spark: SparkSession, feed_folder: str, out: str, files_per_batch
     return committed_rows(spark, log, schema).select(*columns)
 
 
+def commit_parts(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], log: CommitLog, checkpoint: str) -> None:
+    """Commit ``per_batch`` of each batch available now; a batch repeated after a stop is found in the log and left out."""
+    write = committed_sink(log)
+    handle = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: write(per_batch(batch), batch_id))
+              .trigger(availableNow=True).start())
+    handle.awaitTermination()
+
+
 def genre_counts(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Running distinct lines per genre name; returns the current counts."""
+    """Running distinct lines per genre name; returns the current counts.
+
+    Each batch counts its new lines per track before they meet the catalogue,
+    so a hit track is one row there. The batches' counts add up on reading.
+    """
     track = read_table(spark, catalog_root, "track")
     genre = read_table(spark, catalog_root, "genre")
     names = (track.select("track_id", "genre_id")
              .join(genre.select("genre_id", F.col("name").alias("genre")), "genre_id")
              .select("track_id", "genre"))
-    counts = (feed(spark, feed_folder, "invoice_line", files_per_batch)
-              .select("invoice_line_id", "track_id")
-              .dropDuplicates(["invoice_line_id"])
-              .join(names, "track_id", "left")
-              .groupBy("genre").agg(F.count(F.lit(1)).alias("lines")))
+    lines = (feed(spark, feed_folder, "invoice_line", files_per_batch)
+             .select("invoice_line_id", "track_id").dropDuplicates(["invoice_line_id"]))
+
+    def counts(batch: DataFrame) -> DataFrame:
+        per_track = batch.groupBy("track_id").agg(F.count(F.lit(1)).alias("lines"))
+        return per_track.join(names, "track_id", "left").groupBy("genre").agg(F.sum("lines").alias("lines"))
+
     log = CommitLog(spark, out)
-    run_to_end(counts, log, "update", f"{out}/_checkpoint")
-    rows = committed_rows(spark, log, counts.schema)
-    return latest_per_key(rows, ["genre"]).select("genre", F.col("lines").cast("bigint"))
+    commit_parts(lines, counts, log, f"{out}/_checkpoint")
+    parts = committed_rows(spark, log, T.StructType.fromDDL("genre string, lines long"))
+    return parts.groupBy("genre").agg(F.sum("lines").alias("lines"))
+
+
+#: Tasks that share the lines of one track when they look up its album.
+TRACK_PARTS = 16
 
 
 def bundle_classification(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Each invoice's whole-album flag, updated as its lines arrive; returns current flags.
 
-    State per invoice is the count test of classify_baskets: distinct tracks,
-    lowest track, tracks with an album, lowest and highest album and the
-    album's size. Distinct (invoice, track) pairs are kept by a streaming
-    de-duplication, so repeats and redeliveries change nothing.
+    A streaming de-duplication passes each (invoice, track) pair once. Every
+    batch commits what the count test of classify_baskets needs of its new
+    pairs: how many there are, the lowest track, how many have an album, the
+    lowest and highest album and its size. These add up on reading. The album
+    table is repeated ``TRACK_PARTS`` times, so that a hit track's lines spread.
     """
-    albums = track_albums(read_table(spark, catalog_root, "track"))
-    flags = (feed(spark, feed_folder, "invoice_line", files_per_batch)
-             .select("invoice_id", "track_id")
-             .dropDuplicates(["invoice_id", "track_id"])
-             .join(albums, "track_id", "left")
-             .groupBy("invoice_id")
-             .agg(F.count(F.lit(1)).alias("pairs"), F.min("track_id").alias("first_track_id"),
-                  F.count("album_id").alias("with_album"), F.min("album_id").alias("lo"),
-                  F.max("album_id").alias("hi"), F.max("album_tracks").alias("size")))
-    whole = ((F.col("with_album") == F.col("pairs")) & (F.col("lo") == F.col("hi"))
-             & (F.col("size") == F.col("pairs")))
-    current = flags.select("invoice_id", "first_track_id",
-                           F.coalesce(whole, F.lit(False)).alias("album_purchase"))
+    part = F.explode(F.sequence(F.lit(0), F.lit(TRACK_PARTS - 1)))
+    albums = track_albums(read_table(spark, catalog_root, "track")).withColumn("part", part)
+    pairs = (feed(spark, feed_folder, "invoice_line", files_per_batch)
+             .select("invoice_id", "track_id").dropDuplicates(["invoice_id", "track_id"]))
+
+    def describe(batch: DataFrame) -> DataFrame:
+        dealt = batch.withColumn("part", F.pmod(F.xxhash64("invoice_id"), F.lit(TRACK_PARTS)).cast("int"))
+        return dealt.join(albums, ["track_id", "part"], "left").groupBy("invoice_id").agg(
+            F.count(F.lit(1)).alias("pairs"), F.min("track_id").alias("first_track_id"), F.count("album_id").alias("with_album"),
+            F.min("album_id").alias("lo"), F.max("album_id").alias("hi"), F.max("album_tracks").alias("size"))
+
     log = CommitLog(spark, out)
-    run_to_end(current, log, "update", f"{out}/_checkpoint")
-    return latest_per_key(committed_rows(spark, log, current.schema), ["invoice_id"])
+    commit_parts(pairs, describe, log, f"{out}/_checkpoint")
+    parts = committed_rows(spark, log, T.StructType.fromDDL(
+        "invoice_id long, pairs long, first_track_id long, with_album long, lo long, hi long, size long"))
+    found = parts.groupBy("invoice_id").agg(
+        F.min("first_track_id").alias("first_track_id"), F.sum("pairs").alias("pairs"), F.sum("with_album").alias("with_album"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("size").alias("size"))
+    whole = (F.col("with_album") == F.col("pairs")) & (F.col("lo") == F.col("hi")) & (F.col("size") == F.col("pairs"))
+    return found.select("invoice_id", "first_track_id", F.coalesce(whole, F.lit(False)).alias("album_purchase"))
 
 
 def running_totals(stream: DataFrame, keys: list[str], log: CommitLog, checkpoint: str) -> DataFrame:
@@ -209,11 +234,7 @@ def running_totals(stream: DataFrame, keys: list[str], log: CommitLog, checkpoin
     def totals(rows: DataFrame, invoices, total) -> DataFrame:
         return rows.groupBy(*keys).agg(invoices.cast("bigint").alias("invoices"), F.sum(total).cast("decimal(28,2)").alias("total"))
 
-    write = committed_sink(log)
-    handle = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: write(totals(batch, F.count(F.lit(1)), money("total")), batch_id))
-              .trigger(availableNow=True).start())
-    handle.awaitTermination()
+    commit_parts(stream, lambda batch: totals(batch, F.count(F.lit(1)), money("total")), log, checkpoint)
     schema = stream.select(*keys, F.lit(0).cast("bigint").alias("invoices"), F.lit(0).cast("decimal(28,2)").alias("total")).schema
     return totals(committed_rows(stream.sparkSession, log, schema), F.sum("invoices"), F.col("total")).select(
         *keys, "invoices", F.col("total").cast("double").alias("sales"))
