@@ -34,3 +34,8 @@ def test_fact_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_of(jobs.rep_sales(spark, os.path.join(data_dir, "sf0.001")))
     assert "struct<invoice_id" not in plan or "billing_city" not in plan
     assert "ReadSchema: struct<customer_id:bigint,total:decimal(10,2)>" in plan
+
+
+def test_validation_reads_the_lines_once(spark, data_dir):
+    plan = plan_of(jobs.validate_store(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("invoice_line.parquet") == 1

@@ -143,9 +143,11 @@ def genre_trend_breaks(store: Store, market: str = "USA") -> DataFrame:
     counted = (lines.groupBy("month", "track_id").agg(F.count(F.lit(1)).alias("lines")).join(genre_names(store), "track_id", "left")
                .groupBy("month", "genre").agg(F.sum("lines").alias("lines")))
     months = counted.groupBy("month").agg(F.sum("lines").alias("all_lines"))
-    genres = counted.where("genre IS NOT NULL").select("genre").distinct()
-    series = genres.join(months).join(counted, ["genre", "month"], "left").select(
-        "genre", "month", (F.coalesce("lines", F.lit(0)) / F.col("all_lines")).alias("share"))
+    calendar = months.agg(F.collect_list(F.struct("month", "all_lines"))).scalar()
+    sold = counted.where("genre IS NOT NULL").groupBy("genre").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "lines"))).alias("sold"), F.first(calendar).alias("calendar"))
+    series = sold.select("genre", "sold", F.inline("calendar")).select(
+        "genre", "month", (F.coalesce(F.try_element_at("sold", "month"), F.lit(0)) / F.col("all_lines")).alias("share"))
 
     def divide(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("month")

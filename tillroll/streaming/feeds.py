@@ -125,34 +125,6 @@ def run_to_end(query_df: DataFrame, log: CommitLog, mode: str, checkpoint: str)
     handle.awaitTermination()
 
 
-def merge_lines(spark: SparkSession, feed_folder: str, out: str, files_per_batch: int | None = None) -> DataFrame:
-    """Upsert the line feed into a table keyed by invoice_line_id; return the table.
-
-    Each batch is reduced to one row per id, ids already in the committed
-    table are dropped (copies are identical, so keeping the stored row is the
-    replacement), and the rest is committed as the batch's part of the table.
-    """
-    log = CommitLog(spark, out)
-    schema = STORE_SCHEMAS["invoice_line"]
-    columns = [f.name for f in schema.fields]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id:012d}"
-        if log.location_of(name) is not None:
-            return
-        known = committed_rows(spark, log, schema).select("invoice_line_id")
-        fresh = (batch.dropDuplicates(["invoice_line_id"])
-                 .join(known, "invoice_line_id", "left_anti")
-                 .select(*columns).withColumn("_batch", F.lit(batch_id).cast("bigint")))
-        log.write(name, fresh)
-
-    handle = (feed(spark, feed_folder, "invoice_line", files_per_batch).writeStream
-              .option("checkpointLocation", f"{out}/_checkpoint")
-              .foreachBatch(merge).trigger(availableNow=True).start())
-    handle.awaitTermination()
-    return committed_rows(spark, log, schema).select(*columns)
-
-
 def commit_parts(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], log: CommitLog, checkpoint: str) -> None:
     """Commit ``per_batch`` of each batch available now; a batch repeated after a stop is found in the log and left out."""
     write = committed_sink(log)
@@ -162,6 +134,18 @@ def commit_parts(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame],
     handle.awaitTermination()
 
 
+def merge_lines(spark: SparkSession, feed_folder: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """Merge the line feed into a table keyed by invoice_line_id; return the table.
+
+    Copies of a line are identical, so the first one stays. The stream's state
+    knows the ids stored so far, and a batch reads and writes its new lines only.
+    """
+    log, schema = CommitLog(spark, out), STORE_SCHEMAS["invoice_line"]
+    lines = feed(spark, feed_folder, "invoice_line", files_per_batch).dropDuplicates(["invoice_line_id"])
+    commit_parts(lines, lambda batch: batch, log, f"{out}/_checkpoint")
+    return committed_rows(spark, log, schema).select(*schema.names)
+
+
 def genre_counts(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """Running distinct lines per genre name; returns the current counts.
