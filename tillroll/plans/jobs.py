@@ -9,7 +9,6 @@ DataFrame; jobs that write tables put them under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import (
     affinity,
