@@ -25,8 +25,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Line-first quality verdicts with the counts behind them."""
-    return line_cleaning.quality_report(_table(spark, root, "documents")).drop("cleaned")
+    """Line-first quality verdicts with the counts behind them; notices are learned from all documents."""
+    docs = _table(spark, root, "documents")
+    return line_cleaning.quality_report(docs, notices=line_cleaning.learn_notices(docs)).drop("cleaned")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
