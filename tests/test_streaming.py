@@ -97,3 +97,22 @@ def test_orders_come_together_in_any_order(spark, sample, scratch):
         states.append({row["state"] for row in orders.select("state").distinct().collect()})
     assert states[0] == {"no_header"} and states[1] == states[3] == {"no_header", "no_lines", "complete"}
     assert_same(orders, duck(sample), feeds.STREAMING_ORDER_ASSEMBLY_SQL)
+
+
+def test_lines_delivered_again_count_once_without_stream_state(spark, sample, scratch):
+    """Every file comes twice, each time as a batch of its own; what is known is looked up, not held as state."""
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    first = split_table(sample, "invoice_line", feed_dir, 2)
+    again = [(path.replace("invoice_line-", "invoice_line-again-"), chunk) for path, chunk in first]
+    jobs = {
+        "lines": (lambda out: feeds.merge_lines(spark, feed_dir, out, 1), feeds.MERGE_INVOICE_LINES_SQL),
+        "genres": (lambda out: feeds.genre_counts(spark, feed_dir, sample, out, 1), feeds.STREAMING_GENRE_COUNTS_SQL),
+        "flags": (lambda out: feeds.bundle_classification(spark, feed_dir, sample, out, 1), baskets.CLASSIFY_BASKETS_SQL),
+    }
+    for paths in (first, first + again):
+        deliver(paths, len(paths))
+        for name, (job, sql) in jobs.items():
+            out = os.path.join(scratch, name)
+            assert_same(job(out), duck(sample), sql)
+            assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))

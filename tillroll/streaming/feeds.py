@@ -7,8 +7,9 @@ batch's rows go to a new attempt folder, then the batch id is logged. A
 batch found in the log is not written again, so replays after a stop never
 double count, and readers see only committed batches.
 
-Stateful operators keep their state in the streaming checkpoint (RocksDB by
-default in :mod:`tillroll.session`), partitioned by key across tasks.
+Lines may be delivered again at any time. No stream keeps state for that: the
+rows that a batch adds are stored, and later batches look their keys up there
+(see :func:`commit_new_rows`).
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import money
-from tillroll.operators.baskets import track_albums
+from tillroll.operators.baskets import track_albums, with_albums
 from tillroll.session import stable_location
 from tillroll.sources.schemas import STORE_SCHEMAS
 from tillroll.sources.storage import CommitLog, is_folder
@@ -108,23 +109,6 @@ def committed_rows(spark: SparkSession, log: CommitLog, schema) -> DataFrame:
     return spark.read.parquet(*locations)
 
 
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest batch per key: the current value of an upserted table."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return (rows.withColumn("_r", F.row_number().over(newest))
-            .filter(F.col("_r") == 1).drop("_r", "_batch"))
-
-
-def run_to_end(query_df: DataFrame, log: CommitLog, mode: str, checkpoint: str) -> None:
-    """Process everything available now, committing each batch, then stop."""
-    handle = (query_df.writeStream.outputMode(mode)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(committed_sink(log))
-              .trigger(availableNow=True)
-              .start())
-    handle.awaitTermination()
-
-
 def commit_parts(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], log: CommitLog, checkpoint: str) -> None:
     """Commit ``per_batch`` of each batch available now; a batch repeated after a stop is found in the log and left out."""
     write = committed_sink(log)
@@ -134,15 +118,52 @@ def commit_parts(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame],
     handle.awaitTermination()
 
 
+def new_rows(batch: DataFrame, keys: list[str], stored: list[str]) -> DataFrame:
+    """The rows of a batch, one per ``keys``, that aren't in the folders ``stored`` yet.
+
+    Of the stored rows only those between the batch's lowest and highest first
+    key are read. Ids mostly rise from delivery to delivery, so these are few.
+    """
+    rows = batch.dropDuplicates(keys)
+    if not stored:
+        return rows
+    low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+    known = batch.sparkSession.read.parquet(*stored).where(F.col(keys[0]).between(low, high)).select(
+        *(F.col(key).alias(f"_{key}") for key in keys))
+    return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_anti")
+
+
+def commit_new_rows(stream: DataFrame, keys: list[str], log: CommitLog, checkpoint: str,
+                    per_batch: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Commit the rows that each batch available now adds; rows with equal ``keys`` are copies.
+
+    With ``per_batch``, the new rows are stored under a name of their own, and
+    what it makes of them is committed as the batch. It reads them in the
+    caller's session, where adaptive execution splits skewed joins.
+    """
+    write, kind = committed_sink(log), "rows" if per_batch else "batch"
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        name = f"{kind}-{batch_id:012d}"
+        if log.location_of(name) is None:
+            stored = [log.location_of(other) for other in sorted(log.names()) if other.startswith(f"{kind}-")]
+            rows = new_rows(batch, keys, stored)
+            log.write(name, rows if per_batch else rows.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        if per_batch:
+            write(per_batch(log.spark.read.parquet(log.location_of(name))), batch_id)
+
+    handle = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(commit).trigger(availableNow=True).start())
+    handle.awaitTermination()
+
+
 def merge_lines(spark: SparkSession, feed_folder: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge the line feed into a table keyed by invoice_line_id; return the table.
 
-    Copies of a line are identical, so the first one stays. The stream's state
-    knows the ids stored so far, and a batch reads and writes its new lines only.
+    Copies of a line are identical, so the first one stays, and a batch writes its new lines only.
     """
     log, schema = CommitLog(spark, out), STORE_SCHEMAS["invoice_line"]
-    lines = feed(spark, feed_folder, "invoice_line", files_per_batch).dropDuplicates(["invoice_line_id"])
-    commit_parts(lines, lambda batch: batch, log, f"{out}/_checkpoint")
+    commit_new_rows(feed(spark, feed_folder, "invoice_line", files_per_batch), ["invoice_line_id"], log, f"{out}/_checkpoint")
     return committed_rows(spark, log, schema).select(*schema.names)
 
 
@@ -158,46 +179,37 @@ def genre_counts(spark: SparkSession, feed_folder: str, catalog_root: str, out:
     names = (track.select("track_id", "genre_id")
              .join(genre.select("genre_id", F.col("name").alias("genre")), "genre_id")
              .select("track_id", "genre"))
-    lines = (feed(spark, feed_folder, "invoice_line", files_per_batch)
-             .select("invoice_line_id", "track_id").dropDuplicates(["invoice_line_id"]))
+    lines = feed(spark, feed_folder, "invoice_line", files_per_batch).select("invoice_line_id", "track_id")
 
-    def counts(batch: DataFrame) -> DataFrame:
-        per_track = batch.groupBy("track_id").agg(F.count(F.lit(1)).alias("lines"))
+    def counts(new: DataFrame) -> DataFrame:
+        per_track = new.groupBy("track_id").agg(F.count(F.lit(1)).alias("lines"))
         return per_track.join(names, "track_id", "left").groupBy("genre").agg(F.sum("lines").alias("lines"))
 
     log = CommitLog(spark, out)
-    commit_parts(lines, counts, log, f"{out}/_checkpoint")
+    commit_new_rows(lines, ["invoice_line_id"], log, f"{out}/_checkpoint", counts)
     parts = committed_rows(spark, log, T.StructType.fromDDL("genre string, lines long"))
     return parts.groupBy("genre").agg(F.sum("lines").alias("lines"))
 
 
-#: Tasks that share the lines of one track when they look up its album.
-TRACK_PARTS = 16
-
-
 def bundle_classification(spark: SparkSession, feed_folder: str, catalog_root: str, out: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Each invoice's whole-album flag, updated as its lines arrive; returns current flags.
 
-    A streaming de-duplication passes each (invoice, track) pair once. Every
-    batch commits what the count test of classify_baskets needs of its new
-    pairs: how many there are, the lowest track, how many have an album, the
-    lowest and highest album and its size. These add up on reading. The album
-    table is repeated ``TRACK_PARTS`` times, so that a hit track's lines spread.
+    Every (invoice, track) pair counts once. A batch commits what the count
+    test of classify_baskets needs of its new pairs: how many there are, the
+    lowest track, how many have an album, the lowest and highest album and its
+    size. These add up on reading.
     """
-    part = F.explode(F.sequence(F.lit(0), F.lit(TRACK_PARTS - 1)))
-    albums = track_albums(read_table(spark, catalog_root, "track")).withColumn("part", part)
-    pairs = (feed(spark, feed_folder, "invoice_line", files_per_batch)
-             .select("invoice_id", "track_id").dropDuplicates(["invoice_id", "track_id"]))
-
-    def describe(batch: DataFrame) -> DataFrame:
-        dealt = batch.withColumn("part", F.pmod(F.xxhash64("invoice_id"), F.lit(TRACK_PARTS)).cast("int"))
-        return dealt.join(albums, ["track_id", "part"], "left").groupBy("invoice_id").agg(
+    albums = track_albums(read_table(spark, catalog_root, "track"))
+    pairs = feed(spark, feed_folder, "invoice_line", files_per_batch).select("invoice_id", "track_id")
+
+    def describe(new: DataFrame) -> DataFrame:
+        return with_albums(new, albums).groupBy("invoice_id").agg(
             F.count(F.lit(1)).alias("pairs"), F.min("track_id").alias("first_track_id"), F.count("album_id").alias("with_album"),
             F.min("album_id").alias("lo"), F.max("album_id").alias("hi"), F.max("album_tracks").alias("size"))
 
     log = CommitLog(spark, out)
-    commit_parts(pairs, describe, log, f"{out}/_checkpoint")
+    commit_new_rows(pairs, ["invoice_id", "track_id"], log, f"{out}/_checkpoint", describe)
     parts = committed_rows(spark, log, T.StructType.fromDDL(
         "invoice_id long, pairs long, first_track_id long, with_album long, lo long, hi long, size long"))
     found = parts.groupBy("invoice_id").agg(
@@ -247,9 +259,10 @@ def order_assembly(spark: SparkSession, invoice_folder: str, line_folder: str, o
                    files_per_batch: int | None = None) -> DataFrame:
     """Headers and lines of each order joined as they arrive, in any order; returns the current orders.
 
-    Both feeds form one stream of parts. An order's state takes in each part
-    once and for all time, so nothing depends on which part comes first or how
-    late another follows. A header is its order's part without a line id.
+    Both feeds form one stream of parts; a header is its order's part without
+    a line id. Each batch commits what its new parts add to their orders, and
+    reading adds that up. So nothing depends on which part comes first or how
+    late another follows.
     """
     headers = feed(spark, invoice_folder, "invoice", files_per_batch).select(
         "invoice_id", F.lit(None).cast("bigint").alias("invoice_line_id"), "customer_id", "invoice_date", "total",
@@ -258,36 +271,45 @@ def order_assembly(spark: SparkSession, invoice_folder: str, line_folder: str, o
         "invoice_id", "invoice_line_id", F.lit(None).cast("bigint").alias("customer_id"),
         F.lit(None).cast("timestamp_ntz").alias("invoice_date"), F.lit(None).cast("decimal(10,2)").alias("total"),
         (money("unit_price") * F.col("quantity")).cast("decimal(28,2)").alias("amount"))
-    parts = headers.union(lines).dropDuplicates(["invoice_id", "invoice_line_id"])
-    orders = parts.groupBy("invoice_id").agg(
-        F.max("customer_id").alias("customer_id"), F.max("invoice_date").alias("invoice_date"),
-        F.max("total").cast("double").alias("header_total"), F.count("invoice_line_id").alias("lines"),
-        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("line_total"),
-        F.count(F.when(F.col("invoice_line_id").isNull(), 1)).alias("headers"))
-    state = F.when(F.col("headers") == 0, "no_header").when(F.col("lines") == 0, "no_lines").otherwise("complete")
-    current = orders.withColumn("state", state).drop("headers")
+
+    def added(parts: DataFrame, n_lines, n_headers) -> DataFrame:
+        return parts.groupBy("invoice_id").agg(
+            *(F.max(column).alias(column) for column in ("customer_id", "invoice_date", "total")),
+            n_lines.alias("lines"), F.sum("amount").alias("amount"), n_headers.alias("headers"))
+
     log = CommitLog(spark, out)
-    run_to_end(current, log, "update", f"{out}/_checkpoint")
-    return latest_per_key(committed_rows(spark, log, current.schema), ["invoice_id"])
+    commit_new_rows(headers.union(lines), ["invoice_id", "invoice_line_id"], log, f"{out}/_checkpoint", lambda new: added(
+        new, F.count("invoice_line_id"), F.count_if(F.col("invoice_line_id").isNull())))
+    orders = added(committed_rows(spark, log, T.StructType.fromDDL(
+        "invoice_id long, customer_id long, invoice_date timestamp_ntz, total decimal(10,2), lines long, amount decimal(38,2), headers long")),
+        F.sum("lines"), F.sum("headers"))
+    state = F.when(F.col("headers") == 0, "no_header").when(F.col("lines") == 0, "no_lines").otherwise("complete")
+    return orders.select(
+        "invoice_id", "customer_id", "invoice_date", F.col("total").cast("double").alias("header_total"), "lines",
+        F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("line_total"), state.alias("state"))
 
 
 # Jobs: the store folder is both the feed and the catalog; progress is kept
 # under the checkpoint root so a rerun resumes instead of starting over.
 
+#: Sets the folders of line streams apart from older ones, whose checkpoints hold state and can't be resumed.
+STORED_KEYS = "stored-keys"
+
+
 def merge_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """The line feed merged into one row per invoice_line_id."""
-    return merge_lines(spark, root, stable_location(spark, "merge_invoice_lines", root))
+    return merge_lines(spark, root, stable_location(spark, "merge_invoice_lines", root, STORED_KEYS))
 
 
 def streaming_genre_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running lines per genre name from the line feed."""
-    return genre_counts(spark, root, root, stable_location(spark, "streaming_genre_counts", root))
+    return genre_counts(spark, root, root, stable_location(spark, "streaming_genre_counts", root, STORED_KEYS))
 
 
 def streaming_bundle_classification(spark: SparkSession, root: str) -> DataFrame:
     """Whole-album flags kept current from the line feed."""
     return bundle_classification(spark, root, root,
-                                 stable_location(spark, "streaming_bundle_classification", root))
+                                 stable_location(spark, "streaming_bundle_classification", root, STORED_KEYS))
 
 
 def streaming_hourly_country_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -304,4 +326,4 @@ def streaming_daily_rep_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_order_assembly(spark: SparkSession, root: str) -> DataFrame:
     """Current orders from the invoice feed and the line feed."""
-    return order_assembly(spark, root, root, stable_location(spark, "streaming_order_assembly", root))
+    return order_assembly(spark, root, root, stable_location(spark, "streaming_order_assembly", root, STORED_KEYS))
