@@ -83,3 +83,13 @@ def test_notices_of_any_language_are_learned(spark):
     only = line_cleaning.clean("\n".join([notice.format(2001)] * 9).encode(), notices)
     assert only == (b"", 0, 0)
     assert line_cleaning.learn_notices(docs.limit(0)) == frozenset()
+
+
+def test_notices_do_not_depend_on_other_texts(spark):
+    """A line in 25 texts is a notice on its own and beside 600,000 other lines (all made up for the test)."""
+    texts = spark.range(25).selectExpr(
+        "concat(translate(md5(cast(id as string)), '0123456789', 'ghijklmnop'), '\\nAlle Angaben ohne Gewähr') as text")
+    others = spark.range(600).selectExpr("array_join(transform(sequence(1, 1000), i -> md5(concat(id, '-', i))), '\\n') as text")
+    alone = line_cleaning.learn_notices(texts)
+    assert alone == {line_cleaning.digest_of("alle angaben ohne gewähr".encode())}
+    assert line_cleaning.learn_notices(texts.union(others)) == alone
