@@ -39,3 +39,15 @@ def test_fact_scan_reads_only_needed_columns(spark, data_dir):
 def test_validation_reads_the_lines_once(spark, data_dir):
     plan = plan_of(jobs.validate_store(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("invoice_line.parquet") == 1
+
+
+def test_lines_are_not_sorted_to_meet_albums_or_markets(spark, data_dir):
+    """Sorting would hold all lines of a hit track in one task's memory."""
+    from tillroll.operators import baskets, shares
+    from tillroll.sources.store import load_store
+
+    store = load_store(spark, f"{data_dir}/odd")
+    for rows in (baskets.basket_tracks(store.invoice_line, store.track), shares.lines_of_market(store, "USA")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line and "track_id" in line or "Join" in line and "LeftSemi" in line]
+        assert joins and "ShuffledHashJoin" in joins[0], plan

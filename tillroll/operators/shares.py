@@ -149,13 +149,13 @@ def lines_of_market(store: Store, market: str) -> DataFrame:
     """Unique lines whose invoice's customer has ``market`` as country, exactly.
 
     The market's invoices are applied first, as a semi join, so only that
-    market's lines are shuffled for de-duplication (a sort-merge semi join
-    on invoice_id already partitions them as the de-duplication needs).
+    market's lines are shuffled for de-duplication. The invoices are hashed
+    and the lines stream past them, so no task holds its lines to sort them.
     """
     invoices = market_invoice_ids(store, F.col("country") == F.lit(market)).select("invoice_id")
     if store.clean_lines is not None:
         return store.clean_lines.join(invoices, "invoice_id", "left_semi")
-    market = store.invoice_line.join(invoices, "invoice_id", "left_semi")
+    market = store.invoice_line.join(invoices.hint("shuffle_hash"), "invoice_id", "left_semi")
     return unique_lines(market)
 
 

@@ -60,7 +60,7 @@ def project_star(spark: SparkSession, root: str) -> DataFrame:
     """Every column of the lines sold to customers in the USA, each line once."""
     store = load_store(spark, root)
     lines = store.invoice_line.alias("il")
-    market = _market_invoices(store, MARKET).alias("m")
+    market = _market_invoices(store, MARKET).alias("m").hint("shuffle_hash")  # so the lines need no sorting
     in_market = lines.join(market, F.col("il.invoice_id") == F.col("m.invoice_id"), "left_semi")
     return unique_lines(in_market.select("il.*"))
 
