@@ -87,3 +87,13 @@ def test_forecast_beats_nothing_on_held_out_quarter(spark, data_dir):
     assert abs(forecast - actual) / actual < 0.25
     start = rows[0]["quarter_start"]
     assert isinstance(start, dt.date) and start.day == 1
+
+
+def test_links_of_hits_weigh_the_same_when_summed_once_per_shelf(spark, data_dir, monkeypatch):
+    """Every linked album as a hit, then none: the same recommendations."""
+    found = []
+    for many in (0, 10**9):
+        monkeypatch.setattr(affinity, "MANY_LINKS", many)
+        rows = affinity.track_recommendations(load_store(spark, f"{data_dir}/sf0.001"), min_evidence=5.0).collect()
+        found.append({(row.customer_id, row["rank"]): round(row.score, 9) for row in rows})
+    assert found[0] == found[1] and any(found[0].values())
