@@ -51,3 +51,13 @@ def test_lines_are_not_sorted_to_meet_albums_or_markets(spark, data_dir):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join" in line and "track_id" in line or "Join" in line and "LeftSemi" in line]
         assert joins and "ShuffledHashJoin" in joins[0], plan
+
+
+def test_cube_rolls_customers_up_where_they_are(spark, data_dir):
+    """Rolled-up rows outnumber the sales they come from, so only their sums over all customers should move."""
+    from tillroll.operators import cubes
+    from tillroll.sources.store import load_store
+
+    plan = plan_of(cubes.sales_cube(load_store(spark, f"{data_dir}/odd")))
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and not [line for line in moves if "by_year" in line and "customer_id" in line], plan

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_double, money
@@ -29,31 +29,31 @@ def sales_cube(store: Store) -> DataFrame:
     column is null where the row isn't split by it, and for missing values
     where it is.
 
-    Buyer counts can't be added up, but need no distinct count either. A
-    customer's lines are first summed per year, with and without the genre;
-    each invoice is one row there, so invoices add up. After the years and
-    markets are rolled up within a customer, customers are rows.
+    Buyer counts can't be added up, but need no distinct count either. Each
+    customer's sales are first summed per year and genre. One of an invoice's
+    genres counts it for sums over all genres. Then each customer's rows lie in
+    one task, where they are rolled up without moving again, and customers are rows.
     """
-    genres = genre_names(store)
-    lines = (store.unique_lines().select("invoice_id", "track_id", (money("unit_price") * F.col("quantity")).alias("amount"))
-             .groupBy("invoice_id", "track_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
-             .join(genres, "track_id", "left"))
+    amount = (money("unit_price") * F.col("quantity")).alias("amount")
+    lines = store.unique_lines().select("invoice_id", "track_id", amount).join(
+        genre_names(store).hint("shuffle_hash"), "track_id", "left")
     headers = store.invoice.select("invoice_id", "customer_id", F.year("invoice_date").alias("year"))
 
     def sums(rows: DataFrame, *keys: str, **counts) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
                                        *(count.alias(name) for name, count in counts.items()))
 
-    by_genre = sums(lines, "invoice_id", "genre").withColumn("by_genre", F.lit(True))
-    whole = sums(lines, "invoice_id").withColumns({"by_genre": F.lit(False), "genre": F.lit(None).cast("string")})
-    parts = by_genre.unionByName(whole).join(headers, "invoice_id")
-    yearly = sums(parts, "customer_id", "year", "by_genre", "genre", invoices=F.count(F.lit(1)))
-    yearly = yearly.join(store.buyer.select("customer_id", "country"), "customer_id", "left")
+    by_genre = lines.groupBy("invoice_id", "genre").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
+    first = F.row_number().over(Window.partitionBy("invoice_id").orderBy("genre")) == 1
+    parts = by_genre.withColumn("first", first.cast("int")).join(headers, "invoice_id")
+    yearly = sums(parts, "customer_id", "year", "genre", with_genre=F.count(F.lit(1)), invoices=F.sum("first"))
+    yearly = yearly.join(store.buyer.select("customer_id", "country").hint("shuffle_hash"), "customer_id", "left")
 
-    both = F.array(F.lit(True), F.lit(False))
-    split = yearly.withColumn("by_year", F.explode(both)).withColumn("by_country", F.explode(both)).withColumns({
-        "year": F.when(F.col("by_year"), F.col("year")), "country": F.when(F.col("by_country"), F.col("country"))})
+    split = yearly
+    for column in ("year", "country", "genre"):
+        split = split.withColumn(f"by_{column}", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+            column, F.when(F.col(f"by_{column}"), F.col(column)))
     keys = ["by_year", "by_country", "by_genre", "year", "country", "genre"]
-    per_customer = sums(split, *keys, "customer_id", invoices=F.sum("invoices"))
+    per_customer = sums(split, *keys, "customer_id", invoices=F.sum(F.when(F.col("by_genre"), F.col("with_genre")).otherwise(F.col("invoices"))))
     cube = sums(per_customer, *keys, invoices=F.sum("invoices"), customers=F.count(F.lit(1)))
     return cube.select(*keys, "lines", "invoices", "customers", F.coalesce(as_double("revenue"), F.lit(0.0)).alias("revenue"))
