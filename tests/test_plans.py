@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from store_fixture import make_store
+from tillroll.operators import baskets
 from tillroll.plans import jobs
 
 CORE = ["category_share", "rep_sales", "market_metrics", "bundle_purchase_mix",
@@ -61,3 +63,17 @@ def test_cube_rolls_customers_up_where_they_are(spark, data_dir):
     plan = plan_of(cubes.sales_cube(load_store(spark, f"{data_dir}/odd")))
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert moves and not [line for line in moves if "by_year" in line and "customer_id" in line], plan
+
+
+MEETING_TRACKS = {
+    "bundle_purchase_mix": lambda store: baskets.bundle_purchase_mix(store.invoice_line, store.track, store.invoice),
+}
+
+
+@pytest.mark.parametrize("name", MEETING_TRACKS)
+def test_invoices_of_a_hit_track_are_not_summed_in_one_task(spark, name):
+    """Where lines meet tracks, one task has all invoices of a hit track; sums per invoice there would fill its memory."""
+    steps = plan_of(MEETING_TRACKS[name](make_store(spark))).splitlines()
+    join = next(k for k, step in enumerate(steps) if "ShuffledHashJoin [track_id" in step)
+    after = next(step for step in reversed(steps[:join]) if "Project" not in step)
+    assert "Exchange hashpartitioning(invoice_id" in after, after
