@@ -67,6 +67,7 @@ def test_cube_rolls_customers_up_where_they_are(spark, data_dir):
 
 MEETING_TRACKS = {
     "bundle_purchase_mix": lambda store: baskets.bundle_purchase_mix(store.invoice_line, store.track, store.invoice),
+    "album_completion_rate": lambda store: baskets.album_completion_rate(store.invoice_line, store.track),
 }
 
 
