@@ -69,6 +69,7 @@ MEETING_TRACKS = {
     "bundle_purchase_mix": lambda store: baskets.bundle_purchase_mix(store.invoice_line, store.track, store.invoice),
     "album_completion_rate": lambda store: baskets.album_completion_rate(store.invoice_line, store.track),
     "set_equality": lambda store: baskets.set_equality(store.invoice_line, store.track),
+    "sibling_lookup": lambda store: baskets.sibling_lookup(store.invoice_line, store.track),
 }
 
 
