@@ -70,6 +70,7 @@ MEETING_TRACKS = {
     "album_completion_rate": lambda store: baskets.album_completion_rate(store.invoice_line, store.track),
     "set_equality": lambda store: baskets.set_equality(store.invoice_line, store.track),
     "sibling_lookup": lambda store: baskets.sibling_lookup(store.invoice_line, store.track),
+    "album_revenue_share": lambda store: baskets.album_revenue_share(store.invoice_line, store.track, store.invoice),
 }
 
 
