@@ -72,6 +72,7 @@ MEETING_TRACKS = {
     "sibling_lookup": lambda store: baskets.sibling_lookup(store.invoice_line, store.track),
     "album_revenue_share": lambda store: baskets.album_revenue_share(store.invoice_line, store.track, store.invoice),
     "bundle_mix_by_market": lambda store: baskets.bundle_mix_by_market(store.invoice_line, store.track, store.invoice, store.buyer),
+    "album_cut_tradeoff": lambda store: baskets.album_cut_tradeoff(store.unique_lines(), store.track),
 }
 
 
