@@ -5,7 +5,7 @@ import os
 import pytest
 
 from store_fixture import make_store
-from tillroll.operators import baskets
+from tillroll.operators import baskets, quality
 from tillroll.plans import jobs
 
 CORE = ["category_share", "rep_sales", "market_metrics", "bundle_purchase_mix",
@@ -73,6 +73,7 @@ MEETING_TRACKS = {
     "album_revenue_share": lambda store: baskets.album_revenue_share(store.invoice_line, store.track, store.invoice),
     "bundle_mix_by_market": lambda store: baskets.bundle_mix_by_market(store.invoice_line, store.track, store.invoice, store.buyer),
     "album_cut_tradeoff": lambda store: baskets.album_cut_tradeoff(store.unique_lines(), store.track),
+    "validate_store": lambda store: quality.validate_store(store),
 }
 
 

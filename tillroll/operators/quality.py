@@ -152,29 +152,26 @@ def validate_store(store: Store) -> DataFrame:
     """Rule violations in the raw store tables, one row per check (zeros included).
 
     The lines are read once. Copies are counted while they are removed, and
-    what is left is summed per invoice and track before it meets the catalogue
-    (null and unknown tracks), then per invoice before it meets the headers in
-    a full outer join (lines without a header, headers without lines).
+    what is left meets the catalogue (null and unknown tracks), then, summed per
+    invoice, the headers in a full outer join (lines without a header, headers
+    without lines). Lines are dealt anew before they are summed, so the task that
+    looks up the hit track keeps none of its many invoices in memory.
     """
     lines = store.invoice_line.groupBy("invoice_id", "invoice_line_id").agg(
         F.count(F.lit(1)).alias("copies"), F.first("track_id").alias("track_id"),
         F.first(F.col("unit_price").isNull() | F.col("quantity").isNull()).alias("no_price"))
-    sold = lines.groupBy("invoice_id", "track_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies"), F.count_if("no_price").alias("no_price"))
-
-    def lines_where(condition):
-        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
-
+    checked = (lines.join(_exists(store.track, "track_id", "known").hint("shuffle_hash"), "track_id", "left")
+               .repartition("invoice_id", "track_id"))
     no_track = F.col("track_id").isNull()
-    per_invoice = sold.join(_exists(store.track, "track_id", "known"), "track_id", "left").groupBy("invoice_id").agg(
-        F.sum("n").alias("n"), (F.sum("copies") - F.sum("n")).alias("repeated"), F.sum("no_price").alias("no_price"),
-        lines_where(no_track).alias("null_track"), lines_where(~no_track & F.col("known").isNull()).alias("unknown_track"))
+    per_invoice = checked.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("copies") - 1).alias("repeated"), F.count_if("no_price").alias("no_price"),
+        F.count_if(no_track).alias("null_track"), F.count_if(~no_track & F.col("known").isNull()).alias("unknown_track"))
     headers = store.invoice.select("invoice_id", F.lit(True).alias("header"), F.col("total").isNull().alias("no_total"))
     sales = per_invoice.join(headers, "invoice_id", "full_outer").agg(
         *(F.coalesce(F.sum(column), F.lit(0)).alias(check) for column, check in (
             ("repeated", "repeated_line_delivery"), ("no_price", "line_null_price"), ("null_track", "line_null_track"),
             ("unknown_track", "line_unknown_track"))),
-        lines_where(F.col("header").isNull()).alias("line_unknown_invoice"),
+        F.coalesce(F.sum(F.when(F.col("header").isNull(), F.col("n"))), F.lit(0)).alias("line_unknown_invoice"),
         F.count_if("no_total").alias("invoice_null_total"),
         F.count_if(F.col("header") & F.col("n").isNull()).alias("invoice_without_lines"))
     genres = _exists(store.genre, "genre_id", "genre_known")
