@@ -84,3 +84,11 @@ def test_invoices_of_a_hit_track_are_not_summed_in_one_task(spark, name):
     join = next(k for k, step in enumerate(steps) if "ShuffledHashJoin [track_id" in step)
     after = next(step for step in reversed(steps[:join]) if "Project" not in step)
     assert "Exchange hashpartitioning(invoice_id" in after, after
+
+
+@pytest.mark.parametrize("name", [name for name in MEETING_TRACKS if name != "validate_store"])
+def test_parts_summed_per_invoice_are_not_merged(spark, name):
+    """Rows of few compressed bytes fill few merged tasks, whose sums per invoice would fill their memory."""
+    moves = [step for step in plan_of(MEETING_TRACKS[name](make_store(spark))).splitlines() if "Exchange hashpartitioning(invoice_id" in step]
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert [step for step in moves if f", {parts}), REPARTITION_BY_NUM" in step], moves
