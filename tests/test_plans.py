@@ -49,7 +49,9 @@ def test_lines_are_not_sorted_to_meet_albums_or_markets(spark, data_dir):
     from tillroll.sources.store import load_store
 
     store = load_store(spark, f"{data_dir}/odd")
-    for rows in (baskets.basket_tracks(store.invoice_line, store.track), shares.lines_of_market(store, "USA")):
+    clean = store.with_clean_lines(store.unique_lines())
+    for rows in (baskets.basket_tracks(store.invoice_line, store.track), shares.lines_of_market(store, "USA"),
+                 shares.lines_of_market(clean, "USA")):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join" in line and "track_id" in line or "Join" in line and "LeftSemi" in line]
         assert joins and "ShuffledHashJoin" in joins[0], plan

@@ -152,11 +152,10 @@ def lines_of_market(store: Store, market: str) -> DataFrame:
     market's lines are shuffled for de-duplication. The invoices are hashed
     and the lines stream past them, so no task holds its lines to sort them.
     """
-    invoices = market_invoice_ids(store, F.col("country") == F.lit(market)).select("invoice_id")
+    invoices = market_invoice_ids(store, F.col("country") == F.lit(market)).select("invoice_id").hint("shuffle_hash")
     if store.clean_lines is not None:
         return store.clean_lines.join(invoices, "invoice_id", "left_semi")
-    market = store.invoice_line.join(invoices.hint("shuffle_hash"), "invoice_id", "left_semi")
-    return unique_lines(market)
+    return unique_lines(store.invoice_line.join(invoices, "invoice_id", "left_semi"))
 
 
 def category_share(store: Store, market: str = "USA", k: int = 10) -> DataFrame:
